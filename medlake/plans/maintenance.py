@@ -302,3 +302,47 @@ def cost_report_pack(spark: SparkSession, data_dir: str, out_dir: str | None = N
     finally:
         for d in (mc, ins, tr):
             d.unpersist()
+
+
+_LATEST = """(SELECT DISTINCT * FROM patient WHERE patient_id IS NOT NULL AND {cond}
+  QUALIFY rank() OVER (PARTITION BY patient_id ORDER BY feed_date DESC) = 1)
+  QUALIFY row_number() OVER (PARTITION BY patient_id ORDER BY
+    (name IS NOT NULL)::INT + (address IS NOT NULL)::INT + (phone IS NOT NULL)::INT + (email IS NOT NULL)::INT DESC) = 1"""
+_TARGET = "t AS (SELECT * FROM " + _LATEST.format(cond="feed_date < DATE '2021-01-01'") + ")"
+_SOURCE = "s AS (SELECT * FROM " + _LATEST.format(cond="feed_date >= DATE '2021-01-01'") + ")"
+MERGE_UPSERT_PATIENTS_SQL = f"""WITH {_TARGET}, {_SOURCE}
+SELECT * FROM t WHERE patient_id NOT IN (SELECT patient_id FROM s) UNION ALL SELECT * FROM s"""
+PATCH_UPSERT_PATIENTS_SQL = f"""WITH {_TARGET}, {_SOURCE}
+SELECT coalesce(s.patient_id, t.patient_id) AS patient_id, coalesce(s.name, t.name) AS name,
+  coalesce(s.address, t.address) AS address, coalesce(s.phone, t.phone) AS phone,
+  coalesce(s.email, t.email) AS email, coalesce(s.feed_date, t.feed_date) AS feed_date
+FROM s FULL JOIN t ON s.patient_id = t.patient_id"""
+UPDATE_INSURANCE_COST_SQL = """SELECT patient_id, insurance_company, policy_number, coverage_amount,
+  CASE WHEN insurance_company = 'Cedar Shield' THEN CAST(round(insurance_cost * 1.10, 2) AS DECIMAL(12,2))
+       ELSE insurance_cost END AS insurance_cost, feed_date FROM insurance"""
+DELETE_HOSPITAL_TREATMENTS_SQL = """SELECT * FROM treatment WHERE hospital IS NULL OR hospital <> 'Adebel Medical Center'"""
+CLONE_MEDICAL_COST_SQL = "SELECT * FROM medical_cost"
+ADD_STAFF_EMAIL_COLUMN_SQL = "SELECT *, CAST(NULL AS VARCHAR) AS email FROM staff"
+RETYPE_TREATMENT_DATE_SQL = """SELECT patient_id, treatment, treatment_cost, hospital,
+  CASE WHEN regexp_matches(regexp_replace(date_of_treatment, '^\\s+|\\s+$', '', 'g'), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+  THEN CAST(try_strptime(regexp_replace(date_of_treatment, '^\\s+|\\s+$', '', 'g'), '%Y-%m-%d') AS DATE) END
+  AS date_of_treatment, feed_date FROM treatment"""
+RESET_STAFF_TABLE_SQL = "SELECT * FROM staff WHERE false"
+SAVE_BUCKETED_PATIENTS_SQL = "SELECT * FROM patient"
+EXPORT_PATIENT_CSV_SQL = """SELECT patient_id, name, address, phone, email, strftime(feed_date, '%Y-%m-%d') AS feed_date
+FROM patient"""
+UNION_DISTINCT_COST_BATCHES_SQL = "SELECT DISTINCT * FROM medical_cost"
+TABLE_COUNTS_SQL = """SELECT (SELECT count(*) FROM patient) AS patient_count,
+  (SELECT count(*) FROM medical_cost) AS medical_cost_count, (SELECT count(*) FROM insurance) AS insurance_count,
+  (SELECT count(*) FROM treatment) AS treatment_count"""
+JOIN_COVERAGE_SQL = """SELECT 'inner' AS join_type, (SELECT count(*) FROM medical_cost m JOIN insurance i USING (patient_id)) AS rows,
+  CAST(NULL AS BIGINT) AS orphan_keys
+UNION ALL SELECT 'left', (SELECT count(*) FROM medical_cost m LEFT JOIN insurance i USING (patient_id)), NULL
+UNION ALL SELECT 'right', (SELECT count(*) FROM medical_cost m RIGHT JOIN insurance i USING (patient_id)), NULL
+UNION ALL SELECT 'full', (SELECT count(*) FROM medical_cost m FULL JOIN insurance i ON m.patient_id = i.patient_id), NULL
+UNION ALL SELECT 'semi', (SELECT count(*) FROM medical_cost m SEMI JOIN insurance i USING (patient_id)), NULL
+UNION ALL SELECT 'anti', (SELECT count(*) FROM medical_cost m ANTI JOIN insurance i USING (patient_id)),
+  (SELECT count(DISTINCT patient_id) FROM medical_cost m WHERE patient_id IS NOT NULL
+     AND patient_id NOT IN (SELECT patient_id FROM insurance WHERE patient_id IS NOT NULL))"""
+PREVIEW_TREATMENTS_SQL = """SELECT * FROM treatment ORDER BY feed_date NULLS FIRST, patient_id NULLS FIRST,
+  treatment NULLS FIRST, hospital NULLS FIRST, date_of_treatment NULLS FIRST, treatment_cost NULLS FIRST LIMIT 10"""

@@ -84,12 +84,21 @@ class Warehouse:
             self.spark.sql(f"CREATE TABLE {self.name(table)} ({ddl_columns(schema)}) USING {fmt} "
                            f"PARTITIONED BY (`{partition_col}`) LOCATION '{self.root}/{table}/parts'")
 
-    def overwrite_partitions(self, table: str, df: DataFrame) -> None:
-        """Replace only the partitions present in ``df`` (a rerun of the same
-        batch rewrites its own partition instead of adding rows twice)."""
-        cols = self.table(table).columns
-        (df.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .insertInto(self.name(table)))
+    def overwrite_partition(self, table: str, df: DataFrame, column: str, value: str) -> None:
+        """Replace exactly one partition with ``df``'s rows (a rerun of the
+        same batch rewrites its own partition instead of adding rows twice).
+
+        A static partition spec limits the overwrite to that partition
+        whatever the session's partition-overwrite mode."""
+        cols = [c for c in self.table(table).columns if c != column]
+        view = unique_name("_stage")
+        df.select(*cols).createOrReplaceTempView(view)
+        try:
+            col_list = ", ".join(f"`{c}`" for c in cols)
+            self.spark.sql(f"INSERT OVERWRITE TABLE {self.name(table)} PARTITION (`{column}` = '{value}') "
+                           f"SELECT {col_list} FROM {view}")
+        finally:
+            self.spark.catalog.dropTempView(view)
 
     def append(self, table: str, df: DataFrame) -> None:
         """Append rows, matched to the table's columns by name."""
