@@ -103,9 +103,12 @@ def derive_insurance_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum, difference, product, floor quotient and quotient of coverage and cost."""
     ins = read_table(spark, data_dir, "insurance")
     a, b = F.col("coverage_amount"), F.col("insurance_cost")
-    ua, ub = (a * 100).cast("bigint"), (b * 100).cast("bigint")
     nonzero = b != 0
-    floor_q = F.when(nonzero, ((ua - F.pmod(ua, ub)) / ub).cast("bigint"))
+    # Floor division on the exact cent amounts: truncate, then step down when
+    # the signs differ and there is a remainder.
+    ua, ub = "cast(coverage_amount * 100 AS BIGINT)", "cast(insurance_cost * 100 AS BIGINT)"
+    floor_q = F.expr(f"CASE WHEN insurance_cost <> 0 THEN ({ua} div {ub}) - "
+                     f"CASE WHEN {ua} % {ub} <> 0 AND (({ua} < 0) <> ({ub} < 0)) THEN 1 ELSE 0 END END")
     return ins.select("patient_id", "policy_number", "coverage_amount", "insurance_cost",
                       (a + b).alias("total"), (a - b).alias("difference"), (a * b).alias("product"),
                       floor_q.alias("floor_quotient"),
