@@ -2,11 +2,11 @@
 
 A hash-partitioned join sends every row of a key to one task.  When one
 patient holds a tenth (or a third) of the treatment rows, that task does a
-tenth of the whole join.  ``hot_keys`` finds such keys with one partial
-aggregate, and ``salted_join`` spreads each hot key of the large side over
-``salt_buckets`` tasks while copying the (few) matching rows of the other side
-to each of them.  Cold keys keep one bucket, so they are neither copied nor
-moved more than by a plain join.
+tenth of the whole join.  :func:`hot_keys` finds such keys with one partial
+aggregate, and :func:`salted_join` spreads each hot key of the large side
+over ``salt_buckets`` tasks while copying the (few) matching rows of the other
+side to each of them.  Cold keys keep one bucket, so they are neither copied
+nor moved more than by a plain join.
 """
 
 from __future__ import annotations
@@ -15,36 +15,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def hot_keys(df: DataFrame, key: str, max_keys: int = 1000) -> DataFrame:
+def hot_keys(df: DataFrame, key: str, max_keys: int = 1000) -> list:
     """Keys holding at least ``1 / max_keys`` of the non-null keyed rows.
 
-    At most ``max_keys`` keys can pass that bar, so the result is safe to
-    broadcast whatever the size of ``df``.
+    At most ``max_keys`` keys can pass that bar, so the list brought to the
+    driver is bounded whatever the size of ``df``.  One aggregation job.
     """
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_key_rows"))
-    total = counts.agg(F.sum("_key_rows").alias("_all_rows"))
-    return (counts.crossJoin(F.broadcast(total))
-            .where(F.col("_key_rows") * max_keys >= F.col("_all_rows"))
-            .select(key))
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n").alias("_all"))
+    hot = (counts.crossJoin(F.broadcast(total))
+           .where(F.col("_n") * max_keys >= F.col("_all"))
+           .select(key).limit(max_keys))
+    return [r[0] for r in hot.collect()]
 
 
-def salted_join(big: DataFrame, small: DataFrame, key: str, hot: DataFrame,
+def salted_join(big: DataFrame, small: DataFrame, key: str, hot: list,
                 salt_buckets: int = 32, how: str = "inner") -> DataFrame:
-    """Equi-join ``big`` and ``small`` on ``key``, splitting hot keys.
+    """Equi-join ``big`` and ``small`` on ``key``, splitting the ``hot`` keys.
 
-    ``hot`` is a bounded key list (see :func:`hot_keys`), broadcast to tag the
-    rows.  A hot row of ``big`` takes a salt from a hash of all its columns,
-    so the salt is the same when a lost task is recomputed; the matching rows
-    of ``small`` are copied once per salt.  ``how`` is ``inner`` or ``left``
-    (``big`` on the left).
+    A hot row of ``big`` takes a salt from a hash of all its columns, so the
+    salt is the same when a lost task is recomputed; the matching rows of
+    ``small`` are copied once per salt.  ``how`` is ``inner`` or ``left``
+    (``big`` on the left).  With no hot keys this is a plain join.
     """
-    flag = hot.select(key, F.lit(True).alias("_hot"))
+    if not hot:
+        return big.join(small, key, how)
+    is_hot = F.col(key).isin(hot)
     hashed = F.xxhash64(*[F.col(c) for c in big.columns])
-    big_s = (big.join(F.broadcast(flag), key, "left")
-             .withColumn("_salt", F.when(F.col("_hot"), F.pmod(hashed, F.lit(salt_buckets))).otherwise(F.lit(0)))
-             .drop("_hot"))
-    small_s = (small.join(F.broadcast(flag), key, "left")
-               .withColumn("_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salt_buckets - 1)))
-                                              .otherwise(F.array(F.lit(0)))))
-               .drop("_hot"))
+    # coalesce makes the salt visibly non-null, so the optimizer infers no
+    # extra filter that would evaluate the hashed columns twice.
+    salt = F.coalesce(F.pmod(hashed, F.lit(salt_buckets)), F.lit(0).cast("bigint"))
+    big_s = big.withColumn("_salt", F.when(is_hot, salt).otherwise(F.lit(0).cast("bigint")))
+    zero = F.lit(0).cast("bigint")
+    salts = F.when(is_hot, F.sequence(zero, F.lit(salt_buckets - 1).cast("bigint"))).otherwise(F.array(zero))
+    small_s = small.withColumn("_salt", F.explode(salts))
     return big_s.join(small_s, [key, "_salt"], how).drop("_salt")

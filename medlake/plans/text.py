@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from medlake.functions.text import (count_chars_in, letter_words, lines_of, sorted_letters,
                                     space_tokens, words)
-from medlake.sources.tables import read_table
+from medlake.sources.tables import read_table, spread
 
 # The letters the vowel profile counts.
 VOWEL_LETTERS = "aeiouAEIOU"
 
 
 def _tokens(spark, data_dir):
-    docs = read_table(spark, data_dir, "documents").select("text").where(F.col("text").isNotNull())
+    docs = spread(read_table(spark, data_dir, "documents").select("text").where(F.col("text").isNotNull()))
     lines = docs.select(F.explode(lines_of(F.col("text"))).alias("line"))
     return lines.select(F.explode(space_tokens(F.col("line"))).alias("word"))
 
@@ -39,7 +39,7 @@ def vowel_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def longest_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's longest words in text order, and their length."""
-    docs = read_table(spark, data_dir, "documents").select(
+    docs = spread(read_table(spark, data_dir, "documents")).select(
         "doc_id", F.coalesce(words(F.col("text")), F.array().cast("array<string>")).alias("_w"))
     sized = docs.select("doc_id", "_w", F.array_max(F.transform("_w", F.length)).alias("max_length"))
     return sized.select("doc_id", "max_length",
@@ -47,7 +47,7 @@ def longest_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _vocabulary(spark, data_dir):
-    docs = read_table(spark, data_dir, "documents").where(F.col("text").isNotNull())
+    docs = spread(read_table(spark, data_dir, "documents").select("text").where(F.col("text").isNotNull()))
     return docs.select(F.explode(letter_words(F.col("text"))).alias("word"))
 
 

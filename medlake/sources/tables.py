@@ -14,3 +14,17 @@ def read_feeds(spark: SparkSession, data_dir: str, names=None) -> dict[str, Data
     """The four patient feeds (or the named subset) keyed by table name."""
     names = names or ["patient", "medical_cost", "insurance", "treatment"]
     return {n: read_table(spark, data_dir, n) for n in names}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over the session's parallelism when its scan yields fewer
+    partitions (a small table in one file and row group is read by one task).
+
+    Used before expensive per-row work (text parsing, date cleaning).  A
+    large table already scans in many partitions, so this adds no shuffle
+    where the data is big.
+    """
+    want = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)
