@@ -164,7 +164,7 @@ def describe_database(wh: Warehouse) -> DataFrame:
     """One row per column of every table in the warehouse's database."""
     rows = []
     for t in sorted(wh.tables()):
-        for i, c in enumerate(wh.spark.catalog.listColumns(t, wh.database)):
+        for i, c in enumerate(wh.spark.catalog.listColumns(f"{wh.database}.{t}")):
             rows.append((wh.database, t, i + 1, c.name, c.dataType, c.nullable))
     return wh.spark.createDataFrame(
         rows, "database string, table string, position int, column string, data_type string, nullable boolean")
