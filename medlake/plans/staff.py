@@ -13,22 +13,42 @@ def _employees(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "staff").distinct()
 
 
+def salary_ranks(emp: DataFrame, descending: bool, group: str = "department") -> DataFrame:
+    """Per (group, distinct salary): ``salary_rank`` (1 + employees paid
+    before it) and ``dense_salary_rank`` (1 + distinct salaries before it).
+
+    Ranking runs over the distinct salaries of a group, not its employees,
+    so a department holding a third of all staff still ranks a short list;
+    the ranks are joined back on (department, salary), which spreads a big
+    department over its salaries.  Null salaries sort last and are equal.
+    """
+    per_salary = emp.groupBy(group, "salary").agg(F.count(F.lit(1)).alias("_n"))
+    order = F.col("salary").desc_nulls_last() if descending else F.col("salary").asc_nulls_last()
+    w = Window.partitionBy(group).orderBy(order)
+    before = F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    return per_salary.select(group, "salary",
+                             (F.coalesce(before, F.lit(0)) + 1).cast("int").alias("salary_rank"),
+                             F.row_number().over(w).cast("int").alias("dense_salary_rank"))
+
+
+def _join_ranks(emp, ranks, group="department"):
+    # Null department and null salary are values here: match them null-safely.
+    return emp.join(ranks, (emp[group].eqNullSafe(ranks[group])) & (emp["salary"].eqNullSafe(ranks["salary"]))
+                    ).drop(ranks[group]).drop(ranks["salary"])
+
+
 def rank_equals_third(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """Employees whose ascending salary rank in their department is exactly n."""
-    w = Window.partitionBy("department").orderBy(F.col("salary").asc())
-    return (_employees(spark, data_dir).where(F.col("salary").isNotNull())
-            .withColumn("salary_rank", F.rank().over(w))
-            .where(F.col("salary_rank") == n)
-            .select("emp_id", "name", "department", "salary", "salary_rank"))
+    emp = _employees(spark, data_dir).where(F.col("salary").isNotNull())
+    ranks = salary_ranks(emp, descending=False).where(F.col("salary_rank") == n)
+    return _join_ranks(emp, ranks).select("emp_id", "name", "department", "salary", "salary_rank")
 
 
 def nth_highest_salary_per_department(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """Per department, employees on the n-th highest distinct salary."""
-    w = Window.partitionBy("department").orderBy(F.col("salary").desc())
-    return (_employees(spark, data_dir).where(F.col("salary").isNotNull())
-            .withColumn("_r", F.dense_rank().over(w))
-            .where(F.col("_r") == n)
-            .select("department", "emp_id", "name", "salary"))
+    emp = _employees(spark, data_dir).where(F.col("salary").isNotNull())
+    ranks = salary_ranks(emp, descending=True).where(F.col("dense_salary_rank") == n)
+    return _join_ranks(emp, ranks).select("department", "emp_id", "name", "salary")
 
 
 def nth_highest_salary(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
@@ -45,14 +65,17 @@ def nth_highest_salary(spark: SparkSession, data_dir: str, n: int = 3) -> DataFr
 
 
 def rank_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """rank, dense_rank and row_number by salary (descending) per department."""
-    by_salary = Window.partitionBy("department").orderBy(F.col("salary").desc_nulls_last())
-    full = Window.partitionBy("department").orderBy(F.col("salary").desc_nulls_last(), F.col("emp_id").asc())
-    return (_employees(spark, data_dir)
-            .select("emp_id", "department", "salary",
-                    F.rank().over(by_salary).alias("salary_rank"),
-                    F.dense_rank().over(by_salary).alias("dense_salary_rank"),
-                    F.row_number().over(full).alias("row_number")))
+    """rank, dense_rank and row_number by salary (descending) per department.
+
+    rank and dense rank come from :func:`salary_ranks`; the row number is the
+    rank plus the position among equal salaries by emp_id, numbered within
+    (department, salary) groups only.
+    """
+    emp = _employees(spark, data_dir)
+    ranked = _join_ranks(emp, salary_ranks(emp, descending=True))
+    ties = Window.partitionBy("department", "salary").orderBy(F.col("emp_id").asc())
+    return ranked.select("emp_id", "department", "salary", "salary_rank", "dense_salary_rank",
+                         (F.col("salary_rank") + F.row_number().over(ties) - 1).cast("int").alias("row_number"))
 
 
 def above_department_average(spark: SparkSession, data_dir: str) -> DataFrame:
