@@ -22,27 +22,42 @@ KEY = "patient_id"
 _FEEDS = ("medical_cost", "insurance", "treatment")
 
 
-def _reduce_side(df: DataFrame, tag: str, keys, measures) -> DataFrame:
+def reduce_feed(df: DataFrame, feed: str, keys, measures) -> DataFrame:
+    """One feed reduced to one row per (patient, group values): the row count
+    ``_n_<i>`` and, per measure, its sum ``_s_<m>`` and non-null count
+    ``_c_<m>``.  A map-side partial aggregate, so a hot patient is combined
+    before the shuffle."""
+    tag = _FEEDS.index(feed)
     aggs = [F.count(F.lit(1)).alias(f"_n_{tag}")]
     for m in measures:
         aggs += [F.sum(m).alias(f"_s_{m}"), F.count(m).alias(f"_c_{m}")]
     return df.where(F.col(KEY).isNotNull()).groupBy(KEY, *keys).agg(*aggs)
 
 
+def _coarsen(reduced: DataFrame, feed: str, keys, measures) -> DataFrame:
+    """A reduced feed re-reduced to fewer group columns."""
+    tag = _FEEDS.index(feed)
+    aggs = [F.sum(f"_n_{tag}").alias(f"_n_{tag}")]
+    for m in measures:
+        aggs += [F.sum(f"_s_{m}").alias(f"_s_{m}"), F.sum(f"_c_{m}").alias(f"_c_{m}")]
+    return reduced.groupBy(KEY, *keys).agg(*aggs)
+
+
 def fact_group_totals(sides: dict[str, DataFrame], keys: dict[str, list],
-                      measures: dict[str, list]) -> DataFrame:
+                      measures: dict[str, list], reduced: bool = False) -> DataFrame:
     """Fact-level sums and non-null counts per group, from the three feeds.
 
     ``sides`` maps each feed name (medical_cost, insurance, treatment) to a
-    DataFrame that already carries any derived group columns; ``keys`` and
-    ``measures`` name, per feed, its group columns and measure columns.
-    Returns the group columns plus ``sum_<m>``, ``count_<m>`` for every
-    measure and ``fact_rows``.
+    DataFrame that already carries any derived group columns -- or, with
+    ``reduced=True``, to the output of :func:`reduce_feed` at a finer grain,
+    which is then only re-summed (so several reports can share one scan of
+    each feed).  ``keys`` and ``measures`` name, per feed, its group and
+    measure columns.  Returns the group columns plus ``sum_<m>`` and
+    ``count_<m>`` for every measure, and ``fact_rows``.
     """
-    reduced = {}
-    for i, feed in enumerate(_FEEDS):
-        reduced[feed] = _reduce_side(sides[feed], str(i), keys.get(feed, []), measures.get(feed, []))
-    joined = reduced["medical_cost"].join(reduced["insurance"], KEY).join(reduced["treatment"], KEY)
+    step = _coarsen if reduced else reduce_feed
+    r = {feed: step(sides[feed], feed, keys.get(feed, []), measures.get(feed, [])) for feed in _FEEDS}
+    joined = r["medical_cost"].join(r["insurance"], KEY).join(r["treatment"], KEY)
     counts = {feed: F.col(f"_n_{i}") for i, feed in enumerate(_FEEDS)}
     out = []
     for feed in _FEEDS:
@@ -56,6 +71,16 @@ def fact_group_totals(sides: dict[str, DataFrame], keys: dict[str, list],
     return joined.groupBy(*group_cols).agg(*out)
 
 
+def weighted_values(reduced_mc: DataFrame, reduced_ins: DataFrame, reduced_tr: DataFrame,
+                    value: str) -> DataFrame:
+    """(value, weight) pairs of a medical-cost group column, weighted by fact
+    rows, from reduced feeds (``value`` must be one of the medical-cost keys)."""
+    ni = _coarsen(reduced_ins, "insurance", [], [])
+    nt = _coarsen(reduced_tr, "treatment", [], [])
+    return (reduced_mc.join(ni, KEY).join(nt, KEY)
+            .select(F.col(value), (F.col("_n_0") * F.col("_n_1") * F.col("_n_2")).alias("weight")))
+
+
 def fact_row_weights(medical_cost: DataFrame, insurance: DataFrame, treatment: DataFrame) -> DataFrame:
     """Medical-cost rows with ``weight``: how many fact rows each one yields
     (its patient's insurance rows times treatment rows).  Rows of patients

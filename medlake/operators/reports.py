@@ -26,60 +26,84 @@ def _total(name: str):
     return F.col(f"sum_{name}").cast(TOTAL)
 
 
+def _mean(name: str):
+    return mean_half_away(f"sum_{name}", f"count_{name}")
+
+
+def with_bands(mc: DataFrame) -> DataFrame:
+    """Medical-cost rows plus ``age_group`` and ``bmi_category``."""
+    return mc.withColumn("age_group", age_group(F.col("age"))).withColumn("bmi_category", bmi_category(F.col("bmi")))
+
+
+# Each grouped report: group columns and measures per feed, and the output
+# columns computed from the fact-level sums and counts.
+REPORTS = {
+    "cost_by_age_and_treatment": (
+        {"medical_cost": ["age_group"], "treatment": ["treatment"]},
+        {"medical_cost": ["medical_cost"], "treatment": ["treatment_cost"]},
+        lambda: [_mean("medical_cost").alias("avg_medical_cost"), _total("medical_cost").alias("total_medical_cost"),
+                 _mean("treatment_cost").alias("avg_treatment_cost"),
+                 _total("treatment_cost").alias("total_treatment_cost")]),
+    "cost_by_bmi": (
+        {"medical_cost": ["bmi_category"]}, {"medical_cost": ["medical_cost"]},
+        lambda: [_mean("medical_cost").alias("avg_medical_cost"),
+                 F.col("count_medical_cost").cast("bigint").alias("medical_count")]),
+    "cost_by_smoker": (
+        {"medical_cost": ["smoker"]}, {"medical_cost": ["medical_cost"]},
+        lambda: [_mean("medical_cost").alias("avg_medical_cost"), _total("medical_cost").alias("total_medical_cost"),
+                 F.col("count_medical_cost").cast("bigint").alias("count")]),
+    "premium_factors": (
+        {"medical_cost": ["age", "smoker"]}, {"insurance": ["coverage_amount"], "treatment": ["treatment_cost"]},
+        lambda: [_mean("coverage_amount").alias("avg_coverage_amount"),
+                 _mean("treatment_cost").alias("avg_treatment_cost")]),
+    "cost_by_family_size": (
+        {"medical_cost": ["children"]}, {"medical_cost": ["medical_cost"]},
+        lambda: [_mean("medical_cost").alias("avg_medical_cost"), _total("medical_cost").alias("total_medical_cost"),
+                 F.col("count_medical_cost").cast("bigint").alias("count")]),
+}
+
+
+def report_keys(name: str) -> list[str]:
+    keys = REPORTS[name][0]
+    return keys.get("medical_cost", []) + keys.get("treatment", [])
+
+
+def grouped_report(name: str, sides: dict[str, DataFrame], reduced: bool = False) -> DataFrame:
+    """A grouped cost report from raw feeds (medical cost already banded) or,
+    with ``reduced=True``, from feeds reduced at a finer grain."""
+    keys, measures, outputs = REPORTS[name]
+    g = fact_group_totals(sides, keys, measures, reduced=reduced)
+    order = report_keys(name)
+    return g.select(*order, *outputs()).orderBy(*order)
+
+
+def _raw(mc, ins, tr):
+    return {"medical_cost": with_bands(mc), "insurance": ins, "treatment": tr}
+
+
 def cost_by_age_and_treatment(mc: DataFrame, ins: DataFrame, tr: DataFrame) -> DataFrame:
     """Per age band and treatment: mean and total medical and treatment cost."""
-    g = fact_group_totals(
-        {"medical_cost": mc.withColumn("age_group", age_group(F.col("age"))), "insurance": ins, "treatment": tr},
-        keys={"medical_cost": ["age_group"], "treatment": ["treatment"]},
-        measures={"medical_cost": ["medical_cost"], "treatment": ["treatment_cost"]})
-    return (g.select("age_group", "treatment",
-                     mean_half_away("sum_medical_cost", "count_medical_cost").alias("avg_medical_cost"),
-                     _total("medical_cost").alias("total_medical_cost"),
-                     mean_half_away("sum_treatment_cost", "count_treatment_cost").alias("avg_treatment_cost"),
-                     _total("treatment_cost").alias("total_treatment_cost"))
-            .orderBy("age_group", "treatment"))
+    return grouped_report("cost_by_age_and_treatment", _raw(mc, ins, tr))
 
 
 def cost_by_bmi(mc: DataFrame, ins: DataFrame, tr: DataFrame) -> DataFrame:
     """Per BMI category: mean medical cost and its non-null count."""
-    g = fact_group_totals(
-        {"medical_cost": mc.withColumn("bmi_category", bmi_category(F.col("bmi"))), "insurance": ins, "treatment": tr},
-        keys={"medical_cost": ["bmi_category"]}, measures={"medical_cost": ["medical_cost"]})
-    return (g.select("bmi_category",
-                     mean_half_away("sum_medical_cost", "count_medical_cost").alias("avg_medical_cost"),
-                     F.col("count_medical_cost").cast("bigint").alias("medical_count"))
-            .orderBy("bmi_category"))
-
-
-def _cost_by_one_key(mc, ins, tr, key):
-    g = fact_group_totals({"medical_cost": mc, "insurance": ins, "treatment": tr},
-                          keys={"medical_cost": [key]}, measures={"medical_cost": ["medical_cost"]})
-    return (g.select(key,
-                     mean_half_away("sum_medical_cost", "count_medical_cost").alias("avg_medical_cost"),
-                     _total("medical_cost").alias("total_medical_cost"),
-                     F.col("count_medical_cost").cast("bigint").alias("count"))
-            .orderBy(key))
+    return grouped_report("cost_by_bmi", _raw(mc, ins, tr))
 
 
 def cost_by_smoker(mc: DataFrame, ins: DataFrame, tr: DataFrame) -> DataFrame:
     """Per smoker flag as stored: mean, total and non-null count of medical cost."""
-    return _cost_by_one_key(mc, ins, tr, "smoker")
+    return grouped_report("cost_by_smoker", _raw(mc, ins, tr))
 
 
 def cost_by_family_size(mc: DataFrame, ins: DataFrame, tr: DataFrame) -> DataFrame:
     """Per number of children: mean, total and non-null count of medical cost."""
-    return _cost_by_one_key(mc, ins, tr, "children")
+    return grouped_report("cost_by_family_size", _raw(mc, ins, tr))
 
 
 def premium_factors(mc: DataFrame, ins: DataFrame, tr: DataFrame) -> DataFrame:
     """Per exact age and smoker flag: mean coverage amount and treatment cost."""
-    g = fact_group_totals({"medical_cost": mc, "insurance": ins, "treatment": tr},
-                          keys={"medical_cost": ["age", "smoker"]},
-                          measures={"insurance": ["coverage_amount"], "treatment": ["treatment_cost"]})
-    return (g.select("age", "smoker",
-                     mean_half_away("sum_coverage_amount", "count_coverage_amount").alias("avg_coverage_amount"),
-                     mean_half_away("sum_treatment_cost", "count_treatment_cost").alias("avg_treatment_cost"))
-            .orderBy("age", "smoker"))
+    return grouped_report("premium_factors", _raw(mc, ins, tr))
 
 
 def bmi_cost_correlation(mc: DataFrame, ins: DataFrame, tr: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from medlake.functions.dates import trimmed_iso_date
 from medlake.operators import maintenance as m
 from medlake.operators import reports
 from medlake.operators.quantiles import interpolated_quantile
-from medlake.operators.factagg import fact_row_weights
+from medlake.operators.factagg import reduce_feed, weighted_values
 from medlake.plans.warehouse import split_by_arrival
 from medlake.session import new_run_dir, unique_name
 from medlake.sinks import read_csv, save_bucketed, write_csv
@@ -270,28 +270,32 @@ def _long(df: DataFrame, report: str, keys: list[str], metrics: list[str]) -> Da
 
 
 def cost_report_pack(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The five cost reports and the exact 90th-percentile threshold as one
-    long table (report, groups, metric, value), written to the warehouse.
+    """The five grouped cost reports and the exact 90th-percentile threshold
+    as one long table (report, groups, metric, value), written to the
+    warehouse.
 
-    The three feeds are read once and kept for all reports.
+    Each feed is scanned once: it is reduced per patient at the finest grain
+    any report needs (a small table, kept in memory and on disk), and every
+    report and the threshold are computed from those reductions.
     """
     f = read_feeds(spark, data_dir, ["medical_cost", "insurance", "treatment"])
-    mc, ins, tr = (f[k].persist(StorageLevel.MEMORY_AND_DISK) for k in ("medical_cost", "insurance", "treatment"))
+    mc_keys = ["age", "smoker", "children", "age_group", "bmi_category", "medical_cost_value"]
+    mc = reports.with_bands(f["medical_cost"]).withColumn("medical_cost_value", F.col("medical_cost"))
+    reduced = {
+        "medical_cost": reduce_feed(mc, "medical_cost", mc_keys, ["medical_cost"]),
+        "insurance": reduce_feed(f["insurance"], "insurance", [], ["coverage_amount"]),
+        "treatment": reduce_feed(f["treatment"], "treatment", ["treatment"], ["treatment_cost"]),
+    }
+    reduced = {k: v.persist(StorageLevel.MEMORY_AND_DISK) for k, v in reduced.items()}
     try:
-        parts = [
-            _long(reports.cost_by_age_and_treatment(mc, ins, tr), "cost_by_age_and_treatment",
-                  ["age_group", "treatment"],
-                  ["avg_medical_cost", "total_medical_cost", "avg_treatment_cost", "total_treatment_cost"]),
-            _long(reports.cost_by_bmi(mc, ins, tr), "cost_by_bmi", ["bmi_category"],
-                  ["avg_medical_cost", "medical_count"]),
-            _long(reports.cost_by_smoker(mc, ins, tr), "cost_by_smoker", ["smoker"],
-                  ["avg_medical_cost", "total_medical_cost", "count"]),
-            _long(reports.premium_factors(mc, ins, tr), "premium_factors", ["age", "smoker"],
-                  ["avg_coverage_amount", "avg_treatment_cost"]),
-            _long(reports.cost_by_family_size(mc, ins, tr), "cost_by_family_size", ["children"],
-                  ["avg_medical_cost", "total_medical_cost", "count"]),
-        ]
-        t = interpolated_quantile(fact_row_weights(mc, ins, tr), "medical_cost", 0.9, weight="weight")
+        parts = []
+        for name, (_, _, outputs) in reports.REPORTS.items():
+            df = reports.grouped_report(name, reduced, reduced=True)
+            keys = reports.report_keys(name)
+            parts.append(_long(df, name, keys, [c for c in df.columns if c not in keys]))
+        values = weighted_values(reduced["medical_cost"], reduced["insurance"], reduced["treatment"],
+                                 "medical_cost_value")
+        t = interpolated_quantile(values, "medical_cost_value", 0.9, weight="weight")
         parts.append(spark.createDataFrame([("high_cost_exact", None, None, "threshold", t)],
                                            "report string, group_1 string, group_2 string, metric string, value double"))
         pack = parts[0]
@@ -300,7 +304,7 @@ def cost_report_pack(spark: SparkSession, data_dir: str, out_dir: str | None = N
         wh = Warehouse(spark, unique_name("cost_reports"), out_dir or new_run_dir(spark, "reports"))
         return wh.replace("cost_report_pack", pack)
     finally:
-        for d in (mc, ins, tr):
+        for d in reduced.values():
             d.unpersist()
 
 
