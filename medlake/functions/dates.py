@@ -62,17 +62,17 @@ def first_matching_date(text: Column, formats) -> Column:
     return F.coalesce(*[strict_date(trimmed, f) for f in formats])
 
 
+def utc_timestamp(text: Column) -> Column:
+    """Instant named by ``yyyy-MM-dd HH:mm:ss[.fraction]`` read as UTC,
+    whatever the session time zone; NULL when unreadable."""
+    return F.try_to_timestamp(F.concat(text, F.lit("+00:00")), F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]XXX"))
+
+
 def strict_timestamp(text: Column) -> Column:
     """UTC timestamp from ``yyyy-MM-dd HH:mm:ss`` (or a ``T`` separator), with
     an optional fraction of a second; NULL for anything else."""
     shape = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
-    canonical = F.regexp_replace(text, "T", " ")
-    return F.when(
-        text.rlike(shape),
-        F.coalesce(
-            F.try_to_timestamp(canonical, F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS][.SSSSS][.SSSS][.SSS][.SS][.S]")),
-        ),
-    )
+    return F.when(text.rlike(shape), utc_timestamp(F.regexp_replace(text, "T", " ")))
 
 
 def is_leap_year(year: Column) -> Column:

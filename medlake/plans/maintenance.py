@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medlake import schemas
-from medlake.functions.dates import trimmed_iso_date
+from medlake.functions.dates import trimmed_iso_date, utc_timestamp
 from medlake.operators import maintenance as m
 from medlake.operators import reports
 from medlake.operators.quantiles import interpolated_quantile
@@ -77,12 +77,12 @@ def delete_hospital_treatments(spark: SparkSession, data_dir: str,
 def insert_patients_with_defaults(spark: SparkSession, data_dir: str,
                                   load_time: dt.datetime | None = None) -> DataFrame:
     """Insert patient contacts by column list; last_change takes its declared
-    default, the load time."""
+    default, the load time (a naive ``load_time`` is UTC)."""
     t = load_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     wh = Warehouse.fresh(spark, "insert_defaults")
     name = wh.name("patient_contact")
     spark.sql(f"CREATE TABLE {name} (patient_id STRING, name STRING, email STRING, "
-              f"last_change TIMESTAMP DEFAULT TIMESTAMP'{t.isoformat(sep=' ')}') USING parquet "
+              f"last_change TIMESTAMP DEFAULT TIMESTAMP'{t.isoformat(sep=' ')}+00:00') USING parquet "
               f"LOCATION '{wh.root}/patient_contact'")
     read_table(spark, data_dir, "patient").createOrReplaceTempView("_patient_rows")
     spark.sql(f"INSERT INTO {name} (patient_id, name, email) SELECT patient_id, name, email FROM _patient_rows")
@@ -97,8 +97,8 @@ def stamp_patient_changes(spark: SparkSession, data_dir: str, cutoff: str = "202
     before, _ = split_by_arrival({"patient": patient}, cutoff)
     old = m.latest_per_key(before["patient"], "patient_id", on_conflict=ON_CONFLICT)
     new = m.latest_per_key(patient, "patient_id", on_conflict=ON_CONFLICT)
-    ts = lambda s: F.to_timestamp(F.lit(s))
-    return m.stamp_changes(old, new, "patient_id", CONTACT_COLUMNS, ts(old_stamp), ts(change_time))
+    return m.stamp_changes(old, new, "patient_id", CONTACT_COLUMNS,
+                           utc_timestamp(F.lit(old_stamp)), utc_timestamp(F.lit(change_time)))
 
 
 def clone_medical_cost(spark: SparkSession, data_dir: str) -> DataFrame:
