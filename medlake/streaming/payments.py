@@ -17,6 +17,9 @@ from medlake.session import new_run_dir
 from medlake.tables import Warehouse
 
 WATERMARK = "10 minutes"
+# A plain decimal number, optionally signed, with an optional exponent and
+# surrounding spaces.
+NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 WINDOW = "10 minutes"
 
 
@@ -37,7 +40,7 @@ def parse_messages(messages: DataFrame, value_col: str = "value") -> DataFrame:
     return (messages.withColumn("value_text", text).withColumn("_f", fields)
             .withColumn("n_fields", F.when(F.col("value_text").isNotNull(), F.size("_f")))
             .withColumn("patient_id", F.when(pid.rlike(r"^[+-]?[0-9]+$"), pid.try_cast("bigint")))
-            .withColumn("treatment_cost", field(1).try_cast("double"))
+            .withColumn("treatment_cost", F.when(field(1).rlike(NUMBER), field(1).try_cast("double")))
             .withColumn("treatment_status", field(2))
             .withColumn("event_time", strict_timestamp(field(3)))
             .drop("_f"))
