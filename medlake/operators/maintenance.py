@@ -23,13 +23,15 @@ def latest_per_key(df: DataFrame, key: str, version: str = "feed_date",
     Exact repeats collapse.  When different rows share a key and its latest
     version, ``on_conflict="fail"`` raises :class:`ConflictingRowsError`;
     ``"most_complete"`` keeps the row with the fewest nulls (then the greatest
-    JSON text, so the choice is deterministic).  The latest version is a
-    grouped aggregate joined back on (key, version), so a key with many
-    versions is spread over its versions rather than sorted in one task.
+    JSON text, so the choice is deterministic).  No window sorts a key's rows
+    in one task.
     """
-    keyed = df.where(F.col(key).isNotNull())
+    # Exact repeats collapse first (a shuffle on all columns, which spreads a
+    # key with many rows); the latest version is then joined back on
+    # (key, version).
+    keyed = df.where(F.col(key).isNotNull()).distinct()
     newest = keyed.groupBy(key).agg(F.max(version).alias(version))
-    top = keyed.join(newest, [key, version]).select(*df.columns).distinct()
+    top = keyed.join(newest, [key, version]).select(*df.columns)
     if on_conflict == "fail":
         clash = top.groupBy(key).count().where(F.col("count") > 1).select(key).limit(5).collect()
         if clash:

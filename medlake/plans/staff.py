@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from medlake.operators.skew import hot_keys, salted_join
 from medlake.sources.tables import read_table
 
 
@@ -99,8 +100,10 @@ def employee_manager_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every employee beside the manager's name (self join on manager_id)."""
     emp = _employees(spark, data_dir)
     mgr = emp.select(F.col("emp_id").alias("manager_id"), F.col("name").alias("manager_name"))
-    return emp.select("emp_id", "name", "manager_id").join(mgr, "manager_id", "left").select(
-        "emp_id", "name", "manager_id", "manager_name")
+    reports = emp.select("emp_id", "name", "manager_id")
+    # A manager with a large share of all employees is salted.
+    pairs = salted_join(reports, mgr, "manager_id", hot_keys(reports, "manager_id"), how="left")
+    return pairs.select("emp_id", "name", "manager_id", "manager_name")
 
 
 def staff_filter_compare(spark: SparkSession, data_dir: str, min_salary: float = 2000,
