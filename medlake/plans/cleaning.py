@@ -90,9 +90,9 @@ def treatments_in_date_range(spark: SparkSession, data_dir: str, lo: str = "2015
 
 def period_cost(spark: SparkSession, data_dir: str, lo: str = "2015-01-01", hi: str = "2016-12-31") -> DataFrame:
     """Total treatment cost overall and within [lo, hi], with the row count."""
-    t = read_table(spark, data_dir, "treatment")
-    d = clean_iso_date(F.col("date_of_treatment"))
-    inside = d.between(F.lit(lo).cast("date"), F.lit(hi).cast("date"))
+    t = read_table(spark, data_dir, "treatment").select(
+        "treatment_cost", clean_iso_date(F.col("date_of_treatment")).alias("d"))
+    inside = F.col("d").between(F.lit(lo).cast("date"), F.lit(hi).cast("date"))
     return t.agg(
         F.sum("treatment_cost").cast("decimal(22,2)").alias("total_cost"),
         F.sum(F.when(inside, F.col("treatment_cost"))).cast("decimal(22,2)").alias("period_cost"),
