@@ -162,3 +162,4 @@ DERIVE_INSURANCE_MEASURES_SQL = """SELECT patient_id, policy_number, coverage_am
   CASE WHEN insurance_cost <> 0 THEN coverage_amount::DOUBLE / insurance_cost::DOUBLE END AS quotient
 FROM insurance"""
 CONVERT_UNITS_SQL = "SELECT event_id, value, value * 1.8 + 32 AS converted FROM events"
+SCALE_EMBEDDINGS_SQL = """SELECT vec_id, CAST(list_transform(embedding, lambda x: x * 3) AS FLOAT[]) AS scaled FROM embeddings"""

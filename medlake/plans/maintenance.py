@@ -350,3 +350,16 @@ UNION ALL SELECT 'anti', (SELECT count(*) FROM medical_cost m ANTI JOIN insuranc
      AND patient_id NOT IN (SELECT patient_id FROM insurance WHERE patient_id IS NOT NULL))"""
 PREVIEW_TREATMENTS_SQL = """SELECT * FROM treatment ORDER BY feed_date NULLS FIRST, patient_id NULLS FIRST,
   treatment NULLS FIRST, hospital NULLS FIRST, date_of_treatment NULLS FIRST, treatment_cost NULLS FIRST LIMIT 10"""
+STAMP_PATIENT_CHANGES_SQL = f"""WITH o AS (SELECT * FROM {_LATEST.format(cond="feed_date < DATE '2021-01-01'")}),
+n AS (SELECT * FROM {_LATEST.format(cond="TRUE")})
+SELECT coalesce(n.patient_id, o.patient_id) AS patient_id,
+  CASE WHEN n.patient_id IS NOT NULL THEN n.name ELSE o.name END AS name,
+  CASE WHEN n.patient_id IS NOT NULL THEN n.address ELSE o.address END AS address,
+  CASE WHEN n.patient_id IS NOT NULL THEN n.phone ELSE o.phone END AS phone,
+  CASE WHEN n.patient_id IS NOT NULL THEN n.email ELSE o.email END AS email,
+  CASE WHEN n.patient_id IS NOT NULL AND o.patient_id IS NOT NULL AND n.name IS NOT DISTINCT FROM o.name
+        AND n.address IS NOT DISTINCT FROM o.address AND n.phone IS NOT DISTINCT FROM o.phone
+        AND n.email IS NOT DISTINCT FROM o.email
+       THEN TIMESTAMPTZ '2021-01-01 00:00:00+00' ELSE TIMESTAMPTZ '2024-01-01 00:00:00+00' END AS last_change,
+  n.patient_id IS NULL AS deleted
+FROM n FULL JOIN o ON n.patient_id = o.patient_id"""
