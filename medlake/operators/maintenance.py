@@ -79,26 +79,21 @@ def delete_where(df: DataFrame, cond: Column) -> DataFrame:
 
 
 def stamp_changes(old: DataFrame, new: DataFrame, key: str, compare: list[str],
-                  old_stamp, change_time) -> DataFrame:
+                  old_stamp: Column, change_time: Column) -> DataFrame:
     """Snapshot difference with last-change stamps and tombstones.
 
-    Keys in both keep ``old_stamp`` unless a compared column differs (null
-    equals null); inserted, changed and deleted keys get ``change_time``;
-    deleted keys keep their old values and ``deleted = true``.
+    Both snapshots hold one row per key.  Keys in both keep ``old_stamp``
+    unless a compared column differs (null equals null); inserted, changed
+    and deleted keys get ``change_time``; deleted keys keep their old values
+    and ``deleted = true``.
     """
-    o = old.select(key, *[F.col(c).alias(f"_o_{c}") for c in compare])
+    o = old.select(key, *[F.col(c).alias(f"_o_{c}") for c in compare], F.lit(True).alias("_in_old"))
     n = new.select(key, *[F.col(c).alias(f"_n_{c}") for c in compare], F.lit(True).alias("_in_new"))
-    return _stamp(o, n, key, compare, old_stamp, change_time)
-
-
-def _stamp(o, n, key, compare, old_stamp, change_time):
-    o = o.withColumn("_in_old", F.lit(True))
     j = o.join(n, key, "full")
     in_new = F.coalesce(F.col("_in_new"), F.lit(False))
     in_old = F.coalesce(F.col("_in_old"), F.lit(False))
     same = reduce(lambda a, b: a & b, [F.col(f"_o_{c}").eqNullSafe(F.col(f"_n_{c}")) for c in compare])
-    stamp = F.when(in_new & in_old & same, F.lit(old_stamp).cast("timestamp")).otherwise(
-        F.lit(change_time).cast("timestamp"))
+    stamp = F.when(in_new & in_old & same, old_stamp.cast("timestamp")).otherwise(change_time.cast("timestamp"))
     return j.select(
         key,
         *[F.when(in_new, F.col(f"_n_{c}")).otherwise(F.col(f"_o_{c}")).alias(c) for c in compare],

@@ -55,13 +55,18 @@ def unprocessed(parsed: DataFrame, status: str = "Unprocessed", delay: str = WAT
 
 
 def read_message_stream(spark: SparkSession, source: str, path_or_servers: str,
-                        topic: str | None = None, schema=None) -> DataFrame:
+                        topic: str | None = None, schema=None, max_per_trigger: int = 1000) -> DataFrame:
     """A stream of messages: from Kafka (``source='kafka'``, from the latest
-    offsets) or from a folder of Parquet files with the same columns."""
+    offsets) or from a folder of Parquet files with the same columns.
+
+    ``max_per_trigger`` caps one micro-batch: files for the file source,
+    offsets for Kafka."""
     if source == "kafka":
         return (spark.readStream.format("kafka").option("kafka.bootstrap.servers", path_or_servers)
-                .option("subscribe", topic).option("startingOffsets", "latest").load())
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(path_or_servers)
+                .option("subscribe", topic).option("startingOffsets", "latest")
+                .option("maxOffsetsPerTrigger", str(max_per_trigger)).load())
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", str(max_per_trigger))
+            .parquet(path_or_servers))
 
 
 def file_glob(path: str) -> str:

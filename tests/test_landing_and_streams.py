@@ -100,7 +100,8 @@ def _write_batches(spark, folder, batches):
 
 def _stream(spark, folder):
     schema = spark.createDataFrame([], MESSAGES).schema
-    return payments.read_message_stream(spark, "parquet", f"{folder}/in/*", schema=schema)
+    # One file per micro-batch, so arrivals are processed in order.
+    return payments.read_message_stream(spark, "parquet", f"{folder}/in/*", schema=schema, max_per_trigger=1)
 
 
 def test_unprocessed_stream_keeps_late_rows_and_survives_restart(spark, tmp_path):
