@@ -60,6 +60,12 @@ REPORTS = {
         {"medical_cost": ["children"]}, {"medical_cost": ["medical_cost"]},
         lambda: [_mean("medical_cost").alias("avg_medical_cost"), _total("medical_cost").alias("total_medical_cost"),
                  F.col("count_medical_cost").cast("bigint").alias("count")]),
+    "cost_by_region": (
+        {"medical_cost": ["region"]}, {"medical_cost": ["medical_cost"], "treatment": ["treatment_cost"]},
+        lambda: [_mean("medical_cost").alias("avg_medical_cost"), _total("medical_cost").alias("total_medical_cost"),
+                 _mean("treatment_cost").alias("avg_treatment_cost"),
+                 _total("treatment_cost").alias("total_treatment_cost"),
+                 F.col("fact_rows").cast("bigint").alias("fact_rows")]),
 }
 
 
@@ -101,6 +107,12 @@ def cost_by_family_size(mc: DataFrame, ins: DataFrame, tr: DataFrame) -> DataFra
     return grouped_report("cost_by_family_size", _raw(mc, ins, tr))
 
 
+def cost_by_region(mc: DataFrame, ins: DataFrame, tr: DataFrame) -> DataFrame:
+    """Per region as stored: mean and total medical and treatment cost, and
+    the number of fact rows."""
+    return grouped_report("cost_by_region", _raw(mc, ins, tr))
+
+
 def premium_factors(mc: DataFrame, ins: DataFrame, tr: DataFrame) -> DataFrame:
     """Per exact age and smoker flag: mean coverage amount and treatment cost."""
     return grouped_report("premium_factors", _raw(mc, ins, tr))

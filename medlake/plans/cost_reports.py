@@ -51,6 +51,11 @@ def cost_by_family_size(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.cost_by_family_size(*_three(spark, data_dir))
 
 
+def cost_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and total medical and treatment cost per region."""
+    return reports.cost_by_region(*_three(spark, data_dir))
+
+
 def bmi_cost_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation of BMI and medical cost over the fact table."""
     return reports.bmi_cost_correlation(*_three(spark, data_dir))
@@ -109,3 +114,10 @@ HIGH_COST_EXACT_SQL = f"""WITH {FACT_CTE},
 t AS (SELECT quantile_cont(medical_cost::DOUBLE, 0.9) AS threshold FROM fact)
 SELECT patient_id, age, bmi, smoker, region, medical_cost, treatment_cost, treatment, threshold
 FROM fact, t WHERE medical_cost >= threshold ORDER BY medical_cost DESC"""
+
+COST_BY_REGION_SQL = f"""WITH {FACT_CTE}
+SELECT region, {half_away_mean('medical_cost')} AS avg_medical_cost,
+  CAST(sum(medical_cost) AS DECIMAL(22,2)) AS total_medical_cost,
+  {half_away_mean('treatment_cost')} AS avg_treatment_cost,
+  CAST(sum(treatment_cost) AS DECIMAL(22,2)) AS total_treatment_cost, CAST(count(*) AS BIGINT) AS fact_rows
+FROM fact GROUP BY 1 ORDER BY 1"""

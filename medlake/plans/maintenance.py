@@ -269,6 +269,11 @@ def _long(df: DataFrame, report: str, keys: list[str], metrics: list[str]) -> Da
                      stacked.alias("_m")).select("report", "group_1", "group_2", "_m.metric", "_m.value")
 
 
+# The reports of the pack, in order.
+PACK_REPORTS = ["cost_by_age_and_treatment", "cost_by_bmi", "cost_by_smoker", "premium_factors",
+                "cost_by_family_size"]
+
+
 def cost_report_pack(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The five grouped cost reports and the exact 90th-percentile threshold
     as one long table (report, groups, metric, value), written to the
@@ -289,7 +294,7 @@ def cost_report_pack(spark: SparkSession, data_dir: str, out_dir: str | None = N
     reduced = {k: v.persist(StorageLevel.MEMORY_AND_DISK) for k, v in reduced.items()}
     try:
         parts = []
-        for name, (_, _, outputs) in reports.REPORTS.items():
+        for name in PACK_REPORTS:
             df = reports.grouped_report(name, reduced, reduced=True)
             keys = reports.report_keys(name)
             parts.append(_long(df, name, keys, [c for c in df.columns if c not in keys]))
