@@ -54,3 +54,10 @@ def test_reports_read_only_needed_columns(spark, small):
     assert "ReadSchema: struct<smoker:string,medical_cost:decimal(12,2),patient_id:string>" in text
     assert "ReadSchema: struct<patient_id:string>" in text  # insurance and treatment: keys only
     assert "SortMergeJoin" in text or "BroadcastHashJoin" in text or "ShuffledHashJoin" in text
+
+
+def test_command_line_runs_a_job(spark, small, tmp_path, capsys):
+    from medlake.__main__ import jobs, main
+    assert {"cost_by_age_and_treatment", "full_load_warehouse", "stream_unprocessed_to_parquet"} <= set(jobs())
+    main(["nth_highest_salary", small, "--param", "n=2", "--out", str(tmp_path / "out")])
+    assert spark.read.parquet(str(tmp_path / "out")).count() >= 0
