@@ -84,8 +84,12 @@ def insert_patients_with_defaults(spark: SparkSession, data_dir: str,
     spark.sql(f"CREATE TABLE {name} (patient_id STRING, name STRING, email STRING, "
               f"last_change TIMESTAMP DEFAULT TIMESTAMP'{t.isoformat(sep=' ')}+00:00') USING parquet "
               f"LOCATION '{wh.root}/patient_contact'")
-    read_table(spark, data_dir, "patient").createOrReplaceTempView("_patient_rows")
-    spark.sql(f"INSERT INTO {name} (patient_id, name, email) SELECT patient_id, name, email FROM _patient_rows")
+    view = unique_name("_patient_rows")
+    read_table(spark, data_dir, "patient").createOrReplaceTempView(view)
+    try:
+        spark.sql(f"INSERT INTO {name} (patient_id, name, email) SELECT patient_id, name, email FROM {view}")
+    finally:
+        spark.catalog.dropTempView(view)
     return wh.table("patient_contact")
 
 
