@@ -55,3 +55,18 @@ def test_parsing_and_quarantine_match_python(spark, medium):
     assert got == expected_kept
     _, bad = payments.split_quarantine(msgs)
     assert {(r.topic, r.partition, r.offset): (r.value_text, r.reason) for r in bad.collect()} == expected_bad
+
+
+def test_window_counts_over_the_whole_table_match_python(spark, medium):
+    rows = pq.read_table(f"{medium}/transaction_messages.parquet").to_pylist()
+    times = [p[3] for p in (_parse(r["value"])[2] for r in rows) if p[2] == "Unprocessed" and p[3] is not None]
+    watermark = max(times) - dt.timedelta(minutes=10)
+    counts = Counter()
+    for t in times:
+        start = t.replace(minute=t.minute - t.minute % 10, second=0, microsecond=0)
+        if start + dt.timedelta(minutes=10) <= watermark:
+            counts[start] += 1
+    got = payments.count_unprocessed_windows(spark, medium).collect()
+    # The table arrives as one micro-batch, so no message is behind the
+    # watermark when it is counted: every window holds all its messages.
+    assert {r.window_start: r.unprocessed_count for r in got} == dict(counts)
