@@ -1,4 +1,4 @@
-"""Reference SQL fragments (DuckDB dialect) shared by the report checks."""
+"""DuckDB SQL fragments shared by the cross-checks of the reports."""
 
 # The fact table: every medical cost x insurance x treatment row combination
 # of one non-null patient, with the treatment date cleaned.

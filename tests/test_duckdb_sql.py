@@ -1,4 +1,4 @@
-"""Every job that has reference SQL beside it matches DuckDB on the same tables."""
+"""Every job that has DuckDB SQL beside it gives the same rows as DuckDB on the same tables."""
 
 from __future__ import annotations
 
@@ -28,7 +28,7 @@ def _jobs_with_sql():
 
 
 @pytest.mark.parametrize("job, sql", _jobs_with_sql())
-def test_job_matches_reference_sql(spark, medium, job, sql):
+def test_job_matches_duckdb_sql(spark, medium, job, sql):
     assert_same(job(spark, medium), sql, medium)
 
 
