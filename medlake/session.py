@@ -42,7 +42,13 @@ def work_root(spark: SparkSession) -> str:
     cluster points at shared storage.  Only a local session without one gets
     a fresh temporary folder.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:  # a session without a local context (Spark Connect)
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root:
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        return root.rstrip("/")
     root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir")
     if root:
         return root.rstrip("/")

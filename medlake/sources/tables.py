@@ -24,7 +24,9 @@ def spread(df: DataFrame) -> DataFrame:
     large table already scans in many partitions, so this adds no shuffle
     where the data is big.
     """
-    want = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
+    try:
+        want = df.sparkSession.sparkContext.defaultParallelism
+        have = df.rdd.getNumPartitions()
+    except Exception:  # a session without a local context (Spark Connect)
         return df
-    return df.repartition(want)
+    return df if have >= want else df.repartition(want)
