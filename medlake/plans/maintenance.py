@@ -5,16 +5,12 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medlake import schemas
 from medlake.functions.dates import trimmed_iso_date, utc_timestamp
 from medlake.operators import maintenance as m
-from medlake.operators import reports
-from medlake.operators.quantiles import interpolated_quantile
-from medlake.operators.factagg import reduce_feed, weighted_values
 from medlake.plans.warehouse import split_by_arrival
 from medlake.session import new_run_dir, unique_name
 from medlake.sinks import read_csv, save_bucketed, write_csv
@@ -264,59 +260,6 @@ def preview_treatments(spark: SparkSession, data_dir: str, n: int = 10) -> DataF
     return stored.orderBy(*order)
 
 
-def _long(df: DataFrame, report: str, keys: list[str], metrics: list[str]) -> DataFrame:
-    g1 = F.col(keys[0]).cast("string")
-    g2 = F.col(keys[1]).cast("string") if len(keys) > 1 else F.lit(None).cast("string")
-    stacked = F.explode(F.array(*[F.struct(F.lit(mt).alias("metric"), F.col(mt).cast("double").alias("value"))
-                                  for mt in metrics]))
-    return df.select(F.lit(report).alias("report"), g1.alias("group_1"), g2.alias("group_2"),
-                     stacked.alias("_m")).select("report", "group_1", "group_2", "_m.metric", "_m.value")
-
-
-# The reports of the pack, in order.
-PACK_REPORTS = ["cost_by_age_and_treatment", "cost_by_bmi", "cost_by_smoker", "premium_factors",
-                "cost_by_family_size"]
-
-
-def cost_report_pack(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The five grouped cost reports and the exact 90th-percentile threshold
-    as one long table (report, groups, metric, value), written to the
-    warehouse.
-
-    Each feed is scanned once: it is reduced per patient at the finest grain
-    any report needs (a small table, kept in memory and on disk), and every
-    report and the threshold are computed from those reductions.
-    """
-    f = read_feeds(spark, data_dir, ["medical_cost", "insurance", "treatment"])
-    mc_keys = ["age", "smoker", "children", "age_group", "bmi_category", "medical_cost_value"]
-    mc = reports.with_bands(f["medical_cost"]).withColumn("medical_cost_value", F.col("medical_cost"))
-    reduced = {
-        "medical_cost": reduce_feed(mc, "medical_cost", mc_keys, ["medical_cost"]),
-        "insurance": reduce_feed(f["insurance"], "insurance", [], ["coverage_amount"]),
-        "treatment": reduce_feed(f["treatment"], "treatment", ["treatment"], ["treatment_cost"]),
-    }
-    reduced = {k: v.persist(StorageLevel.MEMORY_AND_DISK) for k, v in reduced.items()}
-    try:
-        parts = []
-        for name in PACK_REPORTS:
-            df = reports.grouped_report(name, reduced, reduced=True)
-            keys = reports.report_keys(name)
-            parts.append(_long(df, name, keys, [c for c in df.columns if c not in keys]))
-        values = weighted_values(reduced["medical_cost"], reduced["insurance"], reduced["treatment"],
-                                 "medical_cost_value")
-        t = interpolated_quantile(values, "medical_cost_value", 0.9, weight="weight")
-        parts.append(spark.createDataFrame([("high_cost_exact", None, None, "threshold", t)],
-                                           "report string, group_1 string, group_2 string, metric string, value double"))
-        pack = parts[0]
-        for p in parts[1:]:
-            pack = pack.unionByName(p)
-        wh = Warehouse(spark, unique_name("cost_reports"), out_dir or new_run_dir(spark, "reports"))
-        return wh.replace("cost_report_pack", pack)
-    finally:
-        for d in reduced.values():
-            d.unpersist()
-
-
 _LATEST = """(SELECT DISTINCT * FROM patient WHERE patient_id IS NOT NULL AND {cond}
   QUALIFY rank() OVER (PARTITION BY patient_id ORDER BY feed_date DESC) = 1)
   QUALIFY row_number() OVER (PARTITION BY patient_id ORDER BY

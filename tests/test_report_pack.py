@@ -5,13 +5,13 @@ from __future__ import annotations
 import pytest
 
 from medlake.plans import cost_reports
-from medlake.plans.maintenance import cost_report_pack
 
 GROUP_COLUMNS = {"age_group", "treatment", "bmi_category", "smoker", "age", "children"}
 
 
 def test_pack_equals_separate_reports(spark, medium):
-    pack = {(r.report, r.group_1, r.group_2, r.metric): r.value for r in cost_report_pack(spark, medium).collect()}
+    rows = cost_reports.cost_report_pack(spark, medium).collect()
+    pack = {(r.report, r.group_1, r.group_2, r.metric): r.value for r in rows}
     expected = {}
     for name in ["cost_by_age_and_treatment", "cost_by_bmi", "cost_by_smoker", "premium_factors",
                  "cost_by_family_size"]:

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 import regex
 
-from medlake.plans import baskets, cleaning, text
+from medlake.plans import baskets, measures, text
 from tests.helpers import write_tables
 
 
@@ -129,5 +129,5 @@ def test_floor_quotient_and_zero_divisor(spark, tmp_path):
                         "policy_number string, coverage_amount decimal(12,2), insurance_cost decimal(12,2), "
                         "feed_date date"))
     got = {r.patient_id: (r.floor_quotient, r.quotient)
-           for r in cleaning.derive_insurance_measures(spark, data).collect()}
+           for r in measures.derive_insurance_measures(spark, data).collect()}
     assert got == {"A": (-4, -3.5), "B": (None, None), "C": (-4, -3.5), "D": (3, 3.0)}
