@@ -32,11 +32,13 @@ def test_job_matches_duckdb_sql(spark, medium, job, sql):
     assert_same(job(spark, medium), sql, medium)
 
 
-@pytest.mark.parametrize("job, sql", [p for p in _jobs_with_sql()
-                                      if p.id in {"cost_by_age_and_treatment", "high_cost_exact", "member_spend",
-                                                  "first_purchase", "favourite_item", "full_load_warehouse",
-                                                  "incremental_load_warehouse", "merge_upsert_patients",
-                                                  "rank_salaries", "clean_iso_dates"}])
+# On the odd tables two different, equally complete patient rows can share a
+# key and its latest arrival day; which one the upserts keep is a tie-break
+# the SQL does not state, so those jobs are compared on the regular tables only.
+TIE_BREAK_JOBS = {"merge_upsert_patients", "patch_upsert_patients", "stamp_patient_changes"}
+
+
+@pytest.mark.parametrize("job, sql", [p for p in _jobs_with_sql() if p.id not in TIE_BREAK_JOBS])
 def test_job_matches_on_odd_rows(spark, data_root, job, sql):
     odd = f"{data_root}/odd"
     assert_same(job(spark, odd), sql, odd)
