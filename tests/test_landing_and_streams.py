@@ -132,3 +132,7 @@ def test_window_counts_drop_rows_behind_the_watermark(spark, tmp_path):
     payments.stream_to_parquet(counts, f"{out}/w", f"{out}/ck")
     got = {r.window_start.strftime("%H:%M"): r.unprocessed_count for r in spark.read.parquet(f"{out}/w").collect()}
     assert got == {"12:00": 1, "12:30": 1}  # 01:00 is late; 13:00 is still open
+    # A restart from the checkpoint with no new input emits nothing again.
+    counts = payments.count_unprocessed(payments.unprocessed(payments.parse_messages(_stream(spark, folder))))
+    payments.stream_to_parquet(counts, f"{out}/w", f"{out}/ck")
+    assert spark.read.parquet(f"{out}/w").count() == 2
