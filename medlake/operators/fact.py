@@ -21,16 +21,16 @@ def clean_treatment_dates(treatment: DataFrame) -> DataFrame:
 
 
 def build_fact(medical_cost: DataFrame, insurance: DataFrame, treatment: DataFrame,
-               salt_buckets: int = 32, dates_clean: bool = False, hot: list | None = None) -> DataFrame:
+               dates_clean: bool = False, hot: dict | None = None) -> DataFrame:
     """Every combination of a medical-cost, an insurance and a treatment row
     sharing a non-null ``patient_id``; repeated rows multiply.
 
     Medical cost and insurance carry about one row per patient, so they are
     joined first; the result is then joined to the treatment rows, whose hot
     patients are salted (:mod:`medlake.operators.skew`).  No side is
-    broadcast: all three grow with the data.  ``hot`` reuses a hot-patient
-    list found earlier (for example on the whole treatment table when
-    joining a batch of it).
+    broadcast: all three grow with the data.  ``hot`` reuses hot patients and
+    their salt buckets found earlier (for example on the whole treatment
+    table when joining a batch of it).
     """
     mc = medical_cost.select(*_MEDICAL).where(F.col("patient_id").isNotNull())
     ins = insurance.select(*_INSURANCE).where(F.col("patient_id").isNotNull())
@@ -39,5 +39,5 @@ def build_fact(medical_cost: DataFrame, insurance: DataFrame, treatment: DataFra
         tr = clean_treatment_dates(tr)
     cover = mc.join(ins, "patient_id")
     hot = hot_keys(tr, "patient_id") if hot is None else hot
-    fact = salted_join(tr, cover, "patient_id", hot, salt_buckets)
+    fact = salted_join(tr, cover, "patient_id", hot)
     return fact.select(*FACT_COLUMNS)
