@@ -24,3 +24,10 @@ def test_salted_join_equals_plain_join(spark):
         assert salted == plain
         listed = Counter(tuple(r) for r in salted_join(big, small, "k", [1], how=how, salt_buckets=4).collect())
         assert listed == plain
+
+
+def test_orphan_keys_are_distinct_and_skip_nulls(spark):
+    from medlake.operators.joins import orphan_keys
+    left = spark.createDataFrame([("a",), ("a",), ("b",), (None,), ("c",)], "k string")
+    right = spark.createDataFrame([("b",), (None,)], "k string")
+    assert sorted(r.k for r in orphan_keys(left, right, "k").collect()) == ["a", "c"]
