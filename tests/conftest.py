@@ -11,7 +11,7 @@ from medlake.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    s = build_session("medlake-tests", master="local[4]", shuffle_partitions=8)
+    s = build_session("medlake-tests", master="local[*]", shuffle_partitions=8)
     s.sparkContext.setLogLevel("ERROR")
     yield s
 
