@@ -61,3 +61,17 @@ def test_command_line_runs_a_job(spark, small, tmp_path, capsys):
     assert {"cost_by_age_and_treatment", "full_load_warehouse", "stream_unprocessed_to_parquet"} <= set(jobs())
     main(["nth_highest_salary", small, "--param", "n=2", "--out", str(tmp_path / "out")])
     assert spark.read.parquet(str(tmp_path / "out")).count() >= 0
+
+
+def test_fact_join_is_salted_and_has_no_cartesian_product(spark, small):
+    from medlake.operators.fact import build_fact
+    from medlake.sources.tables import read_feeds
+    f = read_feeds(spark, small)
+    text = plan_text(build_fact(f["medical_cost"], f["insurance"], f["treatment"], hot={"P0000000007": 8}))
+    assert "_salt" in text
+    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def test_treatment_is_reduced_before_its_shuffle(spark, small):
+    text = plan_text(cost_reports.cost_by_age_and_treatment(spark, small))
+    assert "partial_count(1), partial_sum(treatment_cost" in text
