@@ -33,6 +33,7 @@ def jobs() -> dict:
 
 
 def main(argv=None) -> None:
+    """Parse the arguments, run the job and write or print its result."""
     parser = argparse.ArgumentParser(prog="medlake", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job")

@@ -70,6 +70,7 @@ REPORTS = {
 
 
 def report_keys(name: str) -> list[str]:
+    """Group columns of a grouped report, in output order."""
     keys = REPORTS[name][0]
     return keys.get("medical_cost", []) + keys.get("treatment", [])
 
