@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medlake.llm.storage import running_start, stored_in_order
-from medlake.llm.wordtable import WordTable, in_slices, split_words, tokenizer_path, tokenizer_text
+from medlake.llm.wordtable import in_slices, split_words, tokenizer_path, tokenizer_text, word_table
 from medlake.sources.tables import read_table
 
 
@@ -40,7 +40,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, ke
     definition = tokenizer_text(tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = WordTable(definition)
+        table = word_table(definition)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for part in in_slices(batch, "_words"):

@@ -20,7 +20,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medlake.llm.wordtable import WordTable, in_slices, split_words, tokenizer_path, tokenizer_text
+from medlake.llm.wordtable import (WordTable, in_slices, split_words, tokenizer_path, tokenizer_text,
+                                   word_table)
 from medlake.sources.tables import read_table
 
 
@@ -42,7 +43,7 @@ def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFra
     kept = docs.drop("ids", "decoded")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = WordTable(definition)
+        table = word_table(definition)
         pieces = piece_table(table)
         for batch in batches:
             for part in in_slices(batch, "_words"):
@@ -65,7 +66,7 @@ def encoding_digests(docs: DataFrame, tokenizer: str, key: str = "doc_id", text:
     definition = tokenizer_text(tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = WordTable(definition)
+        table = word_table(definition)
         pieces = piece_table(table)
         for batch in batches:
             for part in in_slices(batch, "_words"):

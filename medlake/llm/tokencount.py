@@ -18,6 +18,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -108,13 +109,19 @@ class UnitCounter:
         return np.fromiter((self.known[u] for u in units), np.int64, len(units))
 
 
+@lru_cache(maxsize=1)
+def unit_counter(definition: str) -> UnitCounter:
+    """The counter of this worker process, which goes on from task to task."""
+    return UnitCounter(definition)
+
+
 def count_tokens(docs: DataFrame, tokenizer: str, text: str = "text", name: str = "n_tokens") -> DataFrame:
     """Add ``name``, the number of tokens of the whole text, without begin or end tokens."""
     definition = tokenizer_text(tokenizer)
     kept = docs.drop(name)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = UnitCounter(definition)
+        counter = unit_counter(definition)
         for batch in batches:
             for part in in_slices(batch, "_units"):
                 units = part.column("_units")

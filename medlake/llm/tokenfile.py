@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from medlake.llm.wordtable import WordTable, in_slices, split_words, tokenizer_path, tokenizer_text
+from medlake.llm.wordtable import in_slices, split_words, tokenizer_path, tokenizer_text, word_table
 from medlake.session import new_run_dir
 from medlake.sources.tables import read_table
 
@@ -56,7 +56,7 @@ def write_token_ids(docs: DataFrame, tokenizer: str, end_id: int, path: str, key
               f"documents array<struct<key: {kind}, row: long, n_ids: int, whole: boolean>>, planes array<binary>")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, packer = WordTable(definition), zstandard.ZstdCompressor(level=3)
+        table, packer = word_table(definition), zstandard.ZstdCompressor(level=3)
         part, block, row, room = TaskContext.get().partitionId(), 0, 0, block_ids
         held: list[np.ndarray] = []
         inside: list[dict] = []

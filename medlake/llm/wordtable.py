@@ -8,17 +8,21 @@ given to the tokenizer, and the ids are joined back by position.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 # Words that a task holds at once, and distinct words that it remembers.
 WORDS_AT_ONCE = 1_000_000
 WORDS_REMEMBERED = 1_000_000
+# Letters below this one have composed forms only and no further case rules.
+LATIN_END = "\u02b0"
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -38,27 +42,48 @@ def split_words(text: Column) -> Column:
 
 
 class WordTable:
-    """Token ids by distinct word."""
+    """Token ids by distinct word.
+
+    Most words are Latin letters with stops or commas behind them.  The split
+    rule parts letters from punctuation, so both are looked up by themselves, in
+    lower case; letters need neither normalising nor splitting any more.
+    """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.letters = Tokenizer.from_str(definition)
+        self.letters.no_truncation()
+        self.letters.no_padding()
+        self.letters.normalizer = None
+        self.letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.known: dict[str, bytes] = {}
 
+    def learn(self, tokenizer: Tokenizer, words: list[str]) -> None:
+        for k in range(0, len(words), 10_000):
+            some = words[k:k + 10_000]
+            for word, coded in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self.known[word] = array("I", coded.ids).tobytes()
+
     def ids_of(self, words: list[str]) -> list[bytes]:
-        """Each word's ids as little-endian 32-bit integers."""
-        known = self.known
-        new = [w for w in words if w not in known]
-        if len(known) + len(new) > WORDS_REMEMBERED:
-            known.clear()
-            new = words
-        for k in range(0, len(new), 10_000):
-            some = new[k:k + 10_000]
-            for word, coded in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                known[word] = np.array(coded.ids, "<u4").tobytes()
-        return [known[w] for w in words]
+        """Each word's ids as 32-bit integers."""
+        bodies, ends = [], []
+        for word in words:
+            body = word.rstrip(".,")
+            lower = body.lower()
+            latin = lower.isalpha() and max(lower) < LATIN_END
+            bodies.append(lower if latin else word)
+            ends.append(word[len(body):] if latin else "")
+        new = {*bodies, *ends} - self.known.keys()
+        if len(self.known) + len(new) > WORDS_REMEMBERED:
+            self.known.clear()
+            new = {*bodies, *ends}
+        latin = [w for w in new if w.isalpha() and max(w) < LATIN_END and w == w.lower()]
+        self.learn(self.letters, latin)
+        self.learn(self.tokenizer, [*new.difference(latin)])
+        return [self.known[a] + self.known[b] if b else self.known[a] for a, b in zip(bodies, ends)]
 
     def encode(self, texts: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and where each text begins (with the end of the last)."""
@@ -73,6 +98,12 @@ class WordTable:
         return np.asarray(placed.flatten()), (ends - ends[0])[starts - starts[0]]
 
 
+@lru_cache(maxsize=1)
+def word_table(definition: str) -> WordTable:
+    """The table of this worker process, which goes on from task to task."""
+    return WordTable(definition)
+
+
 def in_slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
     """``batch`` cut between rows so that a slice holds about ``WORDS_AT_ONCE`` words of ``column``."""
     offsets = np.asarray(batch.column(column).offsets)
