@@ -70,9 +70,10 @@ def utc_timestamp(text: Column) -> Column:
 
 def strict_timestamp(text: Column) -> Column:
     """UTC timestamp from ``yyyy-MM-dd HH:mm:ss`` (or a ``T`` separator), with
-    an optional fraction of a second; NULL for anything else."""
-    shape = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
-    return F.when(text.rlike(shape), utc_timestamp(F.regexp_replace(text, "T", " ")))
+    an optional fraction of a second (cut to microseconds); NULL for anything else."""
+    shape = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
+    micros = F.regexp_replace(F.regexp_replace(text, "T", " "), r"(\.[0-9]{6})[0-9]+$", "$1")
+    return F.when(text.rlike(shape), utc_timestamp(micros))
 
 
 def is_leap_year(year: Column) -> Column:

@@ -136,9 +136,10 @@ def bmi_cost_correlation(mc: DataFrame, ins: DataFrame, tr: DataFrame) -> DataFr
     c = w.crossJoin(F.broadcast(means))
     dx, dy = F.col("x") - F.col("mx"), F.col("y") - F.col("my")
     sums = c.agg(F.sum(F.col("w") * dx * dy).alias("sxy"), F.sum(F.col("w") * dx * dx).alias("sxx"),
-                 F.sum(F.col("w") * dy * dy).alias("syy"), F.first("n").alias("n"))
+                 F.sum(F.col("w") * dy * dy).alias("syy"), F.first("n").alias("n"),
+                 ((F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))).alias("varies"))
     r = F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))
-    ok = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
+    ok = (F.col("n") >= 2) & F.col("varies")
     return sums.select(F.when(ok, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))).alias("correlation"))
 
 

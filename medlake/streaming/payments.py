@@ -55,18 +55,20 @@ def unprocessed(parsed: DataFrame, status: str = "Unprocessed", delay: str = WAT
 
 
 def read_message_stream(spark: SparkSession, source: str, path_or_servers: str,
-                        topic: str | None = None, schema=None, max_per_trigger: int = 1000) -> DataFrame:
+                        topic: str | None = None, schema=None, max_per_trigger: int | None = None) -> DataFrame:
     """A stream of messages: from Kafka (``source='kafka'``, from the latest
     offsets) or from a folder of Parquet files with the same columns.
 
-    ``max_per_trigger`` caps one micro-batch: files for the file source,
-    offsets for Kafka."""
-    if source == "kafka":
-        return (spark.readStream.format("kafka").option("kafka.bootstrap.servers", path_or_servers)
-                .option("subscribe", topic).option("startingOffsets", "latest")
-                .option("maxOffsetsPerTrigger", str(max_per_trigger)).load())
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", str(max_per_trigger))
-            .parquet(path_or_servers))
+    A micro-batch takes all that has arrived, unless ``max_per_trigger`` sets
+    how much it takes at most: files for the file source, offsets for Kafka."""
+    kafka = source == "kafka"
+    reader = spark.readStream
+    if max_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger" if kafka else "maxFilesPerTrigger", str(max_per_trigger))
+    if kafka:
+        return (reader.format("kafka").option("kafka.bootstrap.servers", path_or_servers)
+                .option("subscribe", topic).option("startingOffsets", "latest").load())
+    return reader.schema(schema).parquet(path_or_servers)
 
 
 def file_glob(path: str) -> str:
@@ -81,13 +83,17 @@ def _message_source(spark, data_dir):
     return read_message_stream(spark, "parquet", file_glob(path), schema=schema)
 
 
-def stream_to_parquet(stream: DataFrame, path: str, checkpoint: str):
-    """Append a stream to a Parquet folder, resuming from ``checkpoint``;
-    runs until the available input is processed."""
+def stream_to_parquet(stream: DataFrame, path: str, checkpoint: str, every: str | None = None):
+    """Append a stream to a Parquet folder, resuming from ``checkpoint``.
+
+    With ``every`` (such as ``"10 seconds"``) the query keeps running at that
+    interval and is returned while it runs, as a live Kafka topic needs;
+    otherwise it ends once the available input is processed."""
+    trigger = {"processingTime": every} if every else {"availableNow": True}
     q = (stream.writeStream.format("parquet").outputMode("append")
-         .option("path", path).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
+         .option("path", path).option("checkpointLocation", checkpoint).trigger(**trigger).start())
+    if not every:
+        q.awaitTermination()
     return q
 
 

@@ -37,8 +37,9 @@ def ddl_columns(schema) -> str:
 class Warehouse:
     """A catalog database whose tables are versioned folders under ``root``."""
 
-    def __init__(self, spark: SparkSession, database: str, root: str):
+    def __init__(self, spark: SparkSession, database: str, root: str, suffix: str = ""):
         self.spark = spark
+        self.suffix = suffix
         self.database = database
         self.root = root.rstrip("/")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}/_managed'")
@@ -49,10 +50,10 @@ class Warehouse:
         return cls(spark, unique_name(job), new_run_dir(spark, job))
 
     def name(self, table: str) -> str:
-        return f"`{self.database}`.`{table}`"
+        return f"`{self.database}`.`{table}{self.suffix}`"
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(f"{self.database}.{table}")
+        return self.spark.catalog.tableExists(f"{self.database}.{table}{self.suffix}")
 
     def table(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
@@ -82,7 +83,7 @@ class Warehouse:
         """An empty table partitioned by ``partition_col`` (the last column)."""
         if not self.exists(table):
             self.spark.sql(f"CREATE TABLE {self.name(table)} ({ddl_columns(schema)}) USING {fmt} "
-                           f"PARTITIONED BY (`{partition_col}`) LOCATION '{self.root}/{table}/parts'")
+                           f"PARTITIONED BY (`{partition_col}`) LOCATION '{self.new_location(table)}'")
 
     def overwrite_partition(self, table: str, df: DataFrame, column: str, value: str) -> None:
         """Replace exactly one partition with ``df``'s rows (a rerun of the
@@ -107,6 +108,20 @@ class Warehouse:
     def drop(self, table: str) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
 
+    def staged(self) -> "Warehouse":
+        """The same warehouse seen through empty tables that are not in use yet."""
+        found = Warehouse(self.spark, self.database, self.root, "_next")
+        for table in self.tables():
+            if table.endswith("_next"):
+                found.drop(table.removesuffix("_next"))
+        return found
+
+    def adopt(self, staged: "Warehouse", tables: list[str]) -> None:
+        """Put the finished tables of ``staged`` in the place of the present ones."""
+        for table in tables:
+            self.drop(table)
+            self.spark.sql(f"ALTER TABLE {staged.name(table)} RENAME TO {self.name(table)}")
+
     def truncate(self, table: str) -> DataFrame:
         """Remove every row and keep the schema (an empty new version)."""
         empty = self.spark.createDataFrame([], self.table(table).schema)
