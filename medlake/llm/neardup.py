@@ -159,8 +159,8 @@ def confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
                     keep.append(100 * shared >= percent * (len(one) + len(other) - shared))
                 yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    rows = (pairs.select("a", "b").join(texts.select(F.col("id").alias("a"), F.col("text").alias("one")), "a")
-            .join(texts.select(F.col("id").alias("b"), F.col("text").alias("other")), "b"))
+    rows = (pairs.select("a", "b").hint("merge").join(texts.select(F.col("id").alias("a"), F.col("text").alias("one")), "a")
+            .hint("merge").join(texts.select(F.col("id").alias("b"), F.col("text").alias("other")), "b"))
     return rows.mapInArrow(run, "a long, b long")
 
 
@@ -172,7 +172,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
         F.min("key").alias("id"), F.first("signature").alias("signature")), "classes")
     pairs = stored(forest_candidates(classes, percent / 100), "candidates")
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(ids, "id", "left_semi")
+    # Candidates grow with the data, so they are merged with the texts and never broadcast.
+    texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(ids.hint("merge"), "id", "left_semi")
+    texts = stored(texts, "texts")
 
     # The likeliest candidate of each class goes first; pairs that this has joined already need no look.
     best = pairs.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("p"),

@@ -20,7 +20,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 # Words that a task holds at once, and distinct words that it remembers.
 WORDS_AT_ONCE = 1_000_000
-WORDS_REMEMBERED = 1_000_000
+WORDS_REMEMBERED = 700_000
 # Letters below this one have composed forms only and no further case rules.
 LATIN_END = "\u02b0"
 
