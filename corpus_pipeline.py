@@ -23,8 +23,10 @@ def _sized(docs: DataFrame, columns: list[str]) -> DataFrame:
 
 def quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop bad lines, and documents that are short, repetitive or lose too much."""
-    clean = linecleaning.clean_lines(docs).where("kept")
-    return _sized(clean.withColumn("text", F.col("clean_text")), docs.columns)
+    judged = linecleaning.clean_lines(docs).select(*docs.columns, F.col("clean_text").alias("_clean"), F.col("kept").alias("_kept"))
+    # Stored first: a filter on the verdict would be pushed down and repeat the whole computation many times over.
+    judged = stored(judged.drop("text").withColumnRenamed("_clean", "text"), "judged")
+    return _sized(judged.where("_kept"), docs.columns)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
