@@ -36,8 +36,8 @@ def line_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def near_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate group."""
-    kept = neardup.near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    kept = neardup.near_duplicates(docs).where("kept").select(F.col("doc_id").alias("_kept")).distinct()
+    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi").distinct()
 
 
 def private_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
