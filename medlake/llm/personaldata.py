@@ -175,6 +175,8 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     def written(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
 
-    counts = [F.size(F.filter("plain", lambda s, k=kind: s.kind == k)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    def count(kind: str) -> Column:
+        return F.size(F.filter("plain", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
     return docs.withColumn("plain", plain).select(
-        "doc_id", *counts, F.sha2(written(F.col("plain")), 256).alias("base_sha256"), written(F.col("found")).alias("spans"))
+        "doc_id", *map(count, KINDS), F.sha2(written(F.col("plain")), 256).alias("base_sha256"), written(F.col("found")).alias("spans"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 import pytest
@@ -68,6 +69,15 @@ def test_redaction(spark):
     assert personaldata.redact(docs.limit(0)).count() == 0
 
 
+def test_job_counts_and_digests(spark, small):
+    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{small}/documents.parquet").collect()}
+    for r in personaldata.find_personal_data(spark, small).collect():
+        found = plain(texts[r.doc_id])
+        assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [sum(k == x for _, k, _ in found) for x in personaldata.KINDS]
+        written = ",".join(f"{k}:{a}:{b}" for a, k, b in found)
+        assert r.base_sha256 == hashlib.sha256(written.encode()).hexdigest()
+
+
 def test_long_runs_take_linear_time():
     for run in ("a" * 300_000, "1" * 300_000, "1." * 100_000, "a." * 100_000 + "@", " " * 300_000, "+1 " * 50_000):
         personaldata.spans_of(run)
