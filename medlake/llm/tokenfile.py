@@ -104,6 +104,7 @@ def _pieces(blocks: DataFrame, whole: bool) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         word_table.cache_clear()  # left by writing tasks of this worker; reading needs the room
+        pa.default_memory_pool().release_unused()
         unpacker = zstandard.ZstdDecompressor()
         for batch in batches:
             for part, first, inside, planes in zip(*(batch.column(c) for c in ("part", "first", "documents", "planes"))):
