@@ -87,14 +87,13 @@ def _rewrites(text: str) -> list[tuple[int, int, str]]:
     if len(lower) != len(text):  # a few letters grow in lower case; positions must not move
         lower = "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
     edits = []
-    if any(x in lower for x in ("at]", "at)", "at}", "at>", "@", "dot")):
-        for m in _SIGN.finditer(lower):
-            start, end = m.span()
-            while start and text[start - 1] == " ":
-                start -= 1
-            while end < len(text) and text[end] == " ":
-                end += 1
-            edits.append((start, end, "@" if (m[1] or m[2]) in ("at", "@") else "."))
+    for m in _SIGN.finditer(lower):
+        start, end = m.span()
+        while start and text[start - 1] == " ":
+            start -= 1
+        while end < len(text) and text[end] == " ":
+            end += 1
+        edits.append((start, end, "@" if (m[1] or m[2]) in ("at", "@") else "."))
     for run in _SPELLED.finditer(lower):
         edits += [(m.start(), m.end(), DIGITS[m[0].rstrip(" -")]) for m in _DIGIT.finditer(lower, *run.span())]
     return sorted(edits)

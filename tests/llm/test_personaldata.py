@@ -55,6 +55,15 @@ def test_disguises_map_back_to_the_source(text, kind, found):
     assert [(s["kind"], text[s["start"]:s["end"]], s["disguised"]) for s in spans] == [(kind, found, True)]
 
 
+@pytest.mark.parametrize("gap", ["", " "])
+@pytest.mark.parametrize("brackets", ["[]", "()", "{}", "<>"])
+def test_each_disguised_sign_is_found_alone(brackets, gap):
+    for sign in ("at", "@", "dot", "."):
+        hidden = gap.join([brackets[0], sign, brackets[1]])
+        text, kind = (f"ann {hidden} example.org", "email") if sign in ("at", "@") else (hidden.join(["10", "0", "0", "7"]), "ip")
+        assert personaldata.spans_of(text) == [{"kind": kind, "start": 0, "end": len(text), "disguised": True}]
+
+
 def test_ordinary_words_are_left_alone():
     for text in ("We met at noon. One of two dot plots (at right) shows it.", "at example dot", "one two three", ""):
         assert personaldata.spans_of(text) == []
