@@ -64,15 +64,16 @@ def test_near_duplicates(spark):
 
 def test_near_equal_lines(spark):
     rng = random.Random(4)
-    lines = [*near_copies(rng, 15, 5, 25), "short", "", "a line of its own, long enough"]
+    lines = [*near_copies(rng, 15, 5, 25), "short", "", "a line of its own, long enough", "short", "short!", "他们今天不来。", "他们今天不来。"]
     rng.shuffle(lines)
     rows = [(i, "\n".join(lines[i::9])) for i in range(9)] + [(20, lines[0]), (21, None), (22, "")]
     out = linededup.duplicate_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     found = {(r.doc_id, r.line_no): r for r in out}
-    texts = {(i, n): line for i, t in rows for n, line in enumerate((t or "").split("\n")) if len(line) >= 20}
+    texts = {(i, n): line for i, t in rows for n, line in enumerate((t or "").split("\n")) if line}
     assert set(found) == set(texts)
     sets = {k: {line[i:i + 5] for i in range(len(line) - 4)} for k, line in texts.items()}
-    want = joined(sets, [(a, b) for a in sets for b in sets if a < b and alike(sets[a], sets[b])])
+    want = joined(sets, [(a, b) for a in sets for b in sets if a < b and (
+        texts[a] == texts[b] or min(len(texts[a]), len(texts[b])) >= 20 and alike(sets[a], sets[b]))])
     for place, r in found.items():
         assert r.kept == (want[place] == place)
         assert r.component == found[want[place]].component
@@ -83,7 +84,7 @@ def test_documents_lose_repeated_lines_only(spark):
     rows = [(1, f"{one}\nx\n{two}"), (2, one), (3, f"x\n\n{two}\nanother line that nobody else has"), (4, None), (5, "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'mine' AS id", "'mine' AS line")
     out = {r.doc_id: r.text for r in linededup.drop_duplicate_lines(docs).collect()}
-    assert out == {1: f"{one}\nx\n{two}", 3: "x\n\nanother line that nobody else has", 4: None, 5: "x"}
+    assert out == {1: f"{one}\nx\n{two}", 3: "\nanother line that nobody else has", 4: None}
 
 
 def test_odd_and_empty_tables(spark):
