@@ -79,6 +79,14 @@ def test_near_equal_lines(spark):
         assert r.component == found[want[place]].component
 
 
+def test_lines_of_long_words_with_few_in_common(spark):
+    rng = random.Random(6)
+    links = ["https://example.org/" + "".join(rng.choices("abcdefghijklmnop", k=40)) for _ in range(8)]
+    changed = [link[:-1] + "Z" if k < 6 else link for k, link in enumerate(links)]
+    docs = spark.createDataFrame([(1, " ".join(links)), (2, " ".join(changed))], "doc_id long, text string")
+    assert {r.doc_id: r.kept for r in linededup.duplicate_lines(docs).collect()} == {1: True, 2: False}
+
+
 def test_documents_lose_repeated_lines_only(spark):
     one, two = "the first line is long enough", "and so is this second one here"
     rows = [(1, f"{one}\nx\n{two}"), (2, one), (3, f"x\n\n{two}\nanother line that nobody else has"), (4, None), (5, "x")]
