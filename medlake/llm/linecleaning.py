@@ -5,7 +5,8 @@ Every line with a word is judged by three rules:
 * punctuation: a sentence line ends with closing punctuation, and symbols or
   exclamation marks do not crowd its words;
 * navigation: bars, arrows or bullets between its words mark menus and link lists;
-* boilerplate: notices about cookies, scripts, licences, rights and log-ins.
+* boilerplate: notices about cookies, scripts, licences, rights and log-ins fill
+  the line; a long line that only mentions one stays.
 
 Lines that fail are removed, blank lines stay, and a document is rejected when
 the lines left hold less than ``min_share`` of its characters.  Before that,
@@ -28,6 +29,7 @@ SYMBOLS = "[#*$%&|<>]"
 NOTICES = ("cookie", "javascript", "privacy policy", "terms of use", "terms of service", "all rights reserved",
            "licensed under", "released under the", "log in to", "sign up", "subscribe to", "click here", "read more",
            "lorem ipsum", "powered by")
+NOTICE_CHARS = 100  # a line is boilerplate if it has more than one notice for so many characters
 
 
 def words(text: Column) -> Column:
@@ -44,7 +46,8 @@ def bad_line(line: Column) -> Column:
     unfinished = ~inner.rlike(r"""[.!?…。！？:;)"'”’»\]]$""")
     crowded = marks * 4 > gaps + 1
     menu = F.regexp_count(inner, F.lit(r"[ \t][|»›>•·→/][ \t]")) * 5 > gaps + 1
-    notice = F.lower(inner).rlike("|".join(NOTICES))
+    # By characters, as some scripts have no gaps between words.
+    notice = F.regexp_count(F.lower(inner), F.lit("|".join(NOTICES))) * NOTICE_CHARS > F.length(inner)
     return unfinished & (gaps < 4) | crowded | menu | notice
 
 

@@ -48,5 +48,13 @@ def test_bad_lines_go_and_documents_that_lose_too_much_are_rejected(spark):
     assert out[5].clean_text is None
 
 
+def test_a_long_line_may_mention_a_notice(spark):
+    article = " ".join(f"word{i}" for i in range(60))
+    rows = [(1, f"{article} and JavaScript {article[::-1]}."), (2, f"{article}.\nPlease enable JavaScript to see this page.")]
+    out = {r.doc_id: r for r in linecleaning.clean_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert out[1].kept and out[1].clean_text == rows[0][1]
+    assert out[2].kept and out[2].clean_text == f"{article}."
+
+
 def test_no_rows(spark):
     assert linecleaning.clean_lines(documents(spark).limit(0)).count() == 0
