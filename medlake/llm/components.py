@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from medlake.llm.storage import stored
@@ -34,3 +34,23 @@ def components(links: DataFrame) -> DataFrame:
             return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionAll(
                 roots.select("node", F.col("node").alias("component")))
         before = now
+
+
+def pairs_apart(members: DataFrame, joined: DataFrame, known: DataFrame, close: Column) -> DataFrame:
+    """Every two ids (a, b) that share a band but no component, and that ``close`` lets through.
+
+    ``members`` has ``band`` and ``id``, ``joined`` comes from :func:`components`,
+    and ``known`` has what ``close`` asks of the ids ``x`` and ``y``.  The main
+    component of a band is never paired with itself, so a large group of copies
+    costs no more rows than it has members.
+    """
+    placed = stored(members.join(joined.select(F.col("node").alias("id"), "component"), "id", "left")
+                    .withColumn("component", F.coalesce("component", "id")), "placed")
+    main = (placed.groupBy("band", "component").count().groupBy("band")
+            .agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1"))
+    mixed = placed.join(main.drop("parts"), "band").join(known, "id")
+    mixed = stored(mixed, "mixed")
+    x, y = mixed.where("component <> main").alias("x"), mixed.alias("y")
+    return (x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.component") != F.col("y.component"))
+                   & ((F.col("y.component") == F.col("y.main")) | (F.col("x.id") < F.col("y.id"))) & close)
+            .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())

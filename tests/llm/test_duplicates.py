@@ -87,6 +87,17 @@ def test_lines_of_long_words_with_few_in_common(spark):
     assert {r.doc_id: r.kept for r in linededup.duplicate_lines(docs).collect()} == {1: True, 2: False}
 
 
+def test_links_hold_among_many_lines_with_the_same_phrase(spark):
+    rng = random.Random(7)
+    phrase = "this passage stands in each of the many lines of this table and is by far their longest part, "
+    pairs = []
+    for _ in range(150):
+        own = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=60))
+        pairs += [f"{phrase}{own}.", f"{phrase}{own[:-9]}{own[-8:]}."]
+    found = linededup.duplicate_lines(spark.createDataFrame([*enumerate(pairs)], "doc_id long, text string")).collect()
+    assert {r.doc_id: r.kept for r in found} == {i: i % 2 == 0 for i in range(300)}
+
+
 def test_documents_lose_repeated_lines_only(spark):
     one, two = "the first line is long enough", "and so is this second one here"
     rows = [(1, f"{one}\nx\n{two}"), (2, one), (3, f"x\n\n{two}\nanother line that nobody else has"), (4, None), (5, "x")]
