@@ -212,7 +212,9 @@ def _not_excluded(index: DataFrame, queries: Queries, last: dict[int, tuple[int,
             yield pa.RecordBatch.from_arrays([pa.array(keys[[*which]]), pa.array([*which.values()], pa.list_(pa.int32()))],
                                              names=["key", "qs"])
 
-    return index.select("keys", "lengths", "width", "slices").mapInArrow(run, "key long, qs array<int>")
+    # Rows may repeat a key; each of them is scored for the queries of all.
+    return (index.select("keys", "lengths", "width", "slices").mapInArrow(run, "key long, qs array<int>")
+            .groupBy("key").agg(F.array_distinct(F.flatten(F.collect_list("qs"))).alias("qs")))
 
 
 def _scored(docs: DataFrame, wanted: DataFrame, queries: Queries) -> DataFrame:
@@ -263,7 +265,7 @@ def search(docs: DataFrame, queries: DataFrame, index: DataFrame | None = None,
         split = [terms_of(r.text) for r in block]
         ready = Queries(split, _frequencies(index, {t for q in split for t in q}), *total)
         # At most ``top`` documents for each query of a block, so this side has a bound.
-        first = F.broadcast(_best_bounds(index, ready, top).groupBy("key").agg(F.collect_list("q").alias("qs")))
+        first = F.broadcast(_best_bounds(index, ready, top).groupBy("key").agg(F.collect_set("q").alias("qs")))
         last = _first(_scored(held, first, ready), "score", top).where(F.col("rank") == top)
         rest = stored(_not_excluded(index, ready, {r.q: (r.score, r.key) for r in last.toLocalIterator()}), "candidates")
         names = spark.createDataFrame([(k, r.id) for k, r in enumerate(block)], f"q int, id {kind}")
