@@ -42,7 +42,7 @@ TOP = 20
 STEPS = (1, 2, 3, 4, 6, 10)  # counts of a term that have an entry of their own
 BITS = 12  # of a signature for each entry
 HASHES = 4  # bits that an entry sets
-DOCS_AT_ONCE, BYTES_AT_ONCE = 4096, 64 << 20  # read together, then ordered by size and cut into blocks
+DOCS_AT_ONCE, BYTES_AT_ONCE = 2048, 16 << 20  # read together, then ordered by size and cut into blocks
 BLOCK_DOCS, BLOCK_BYTES = 512, 4 << 20
 QUERIES_AT_ONCE = 1000
 
