@@ -16,34 +16,48 @@ class ConflictingRowsError(ValueError):
     """Different rows share a key and its latest version date."""
 
 
+def latest_rows(df: DataFrame, key: str, version: str = "feed_date") -> DataFrame:
+    """The distinct rows of every non-null key's latest ``version``: more than one where rows conflict.
+
+    Exact repeats collapse first (a shuffle on all columns, which spreads a key
+    with many rows); the latest version is then joined back on (key, version).
+    """
+    keyed = df.where(F.col(key).isNotNull()).distinct()
+    newest = keyed.groupBy(key).agg(F.max(version).alias(version))
+    return keyed.join(newest, [key, version]).select(*df.columns)
+
+
+def fullest_rows(df: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per ``keys``: the one with the most filled columns and, among
+    equals, the greatest by its columns in order (by code points, nulls lowest)."""
+    filled = reduce(lambda a, b: a + b, [F.col(c).isNotNull().cast("int") for c in df.columns])
+    rank = F.struct(filled.alias("_filled"), *[c for c in df.columns if c not in keys])
+    best = df.groupBy(*keys).agg(F.max_by(F.struct(*df.columns), rank).alias("_row"))
+    return best.select("_row.*")
+
+
+def reject_conflicts(rows: DataFrame, key: str) -> None:
+    """Raise :class:`ConflictingRowsError` if different rows share a key."""
+    clash = rows.groupBy(key).count().where(F.col("count") > 1).select(key).limit(5).collect()
+    if clash:
+        raise ConflictingRowsError(f"different rows share the latest version of {key} {[r[0] for r in clash]}")
+
+
 def latest_per_key(df: DataFrame, key: str, version: str = "feed_date",
                    on_conflict: str = "fail") -> DataFrame:
     """One row per non-null key: the row with the latest ``version``.
 
     Exact repeats collapse.  When different rows share a key and its latest
     version, ``on_conflict="fail"`` raises :class:`ConflictingRowsError`;
-    ``"most_complete"`` keeps the row with the fewest nulls (then the greatest
-    JSON text, so the choice is deterministic).  No window sorts a key's rows
-    in one task.
+    ``"keep"`` takes the one that :func:`fullest_rows` prefers.
     """
-    # Exact repeats collapse first (a shuffle on all columns, which spreads a
-    # key with many rows); the latest version is then joined back on
-    # (key, version).
-    keyed = df.where(F.col(key).isNotNull()).distinct()
-    newest = keyed.groupBy(key).agg(F.max(version).alias(version))
-    top = keyed.join(newest, [key, version]).select(*df.columns)
+    if on_conflict not in ("fail", "keep"):
+        raise ValueError(f"unknown on_conflict {on_conflict!r}")
+    top = latest_rows(df, key, version)
     if on_conflict == "fail":
-        clash = top.groupBy(key).count().where(F.col("count") > 1).select(key).limit(5).collect()
-        if clash:
-            raise ConflictingRowsError(f"different rows share the latest {version} for {key} "
-                                       f"{[r[0] for r in clash]}")
+        reject_conflicts(top, key)
         return top
-    if on_conflict != "most_complete":
-        raise ValueError(f"unknown on_conflict {on_conflict!r}")
-    filled = reduce(lambda a, b: a + b, [F.col(c).isNotNull().cast("int") for c in df.columns])
-    rank = F.struct(filled.alias("n"), F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("j"))
-    best = top.groupBy(key).agg(F.max_by(F.struct(*[F.col(c) for c in df.columns]), rank).alias("_row"))
-    return best.select("_row.*")
+    return fullest_rows(top, [key])
 
 
 def merge_upsert(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:

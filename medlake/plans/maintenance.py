@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,34 +22,59 @@ PATIENT_COLUMNS = schemas.PATIENT.names
 CONTACT_COLUMNS = ["name", "address", "phone", "email"]
 
 
-# How two different rows of one patient on its latest arrival day are
-# resolved.  The patient feed does hold such pairs (a copy with a blank
-# phone), so the jobs keep the most complete row; "fail" rejects the batch.
-ON_CONFLICT = "most_complete"
+def _one_per_patient(wh: Warehouse, sides: dict[str, DataFrame], on_conflict: str) -> dict[str, DataFrame]:
+    """Each side reduced to the latest row per patient.
+
+    Where different rows share a patient's latest day, ``on_conflict="keep"``
+    takes the fullest and adds the others to the table ``patient_conflicts``,
+    with the name of their side; ``"fail"`` rejects them before anything is
+    written.
+    """
+    newest = {side: m.latest_rows(rows, "patient_id") for side, rows in sides.items()}
+    if on_conflict == "fail":
+        for rows in newest.values():
+            m.reject_conflicts(rows, "patient_id")
+        return newest
+    if on_conflict != "keep":
+        raise ValueError(f"unknown on_conflict {on_conflict!r}")
+    kept = {side: m.fullest_rows(rows, ["patient_id"]) for side, rows in newest.items()}
+    left = [newest[side].subtract(kept[side]).withColumn("side", F.lit(side)) for side in sides]
+    left = reduce(DataFrame.unionByName, left)
+    if wh.exists("patient_conflicts"):
+        wh.append("patient_conflicts", left)
+    else:
+        wh.replace("patient_conflicts", left)
+    return kept
+
+
+def upsert_patients(wh: Warehouse, batch: DataFrame, upsert=m.merge_upsert, on_conflict: str = "keep") -> DataFrame:
+    """Apply a batch of patient rows to the stored table ``patient`` and return it.
+
+    ``upsert`` is :func:`~medlake.operators.maintenance.merge_upsert` or
+    ``patch_upsert``.  A rejected batch leaves the table as it was.
+    """
+    source = _one_per_patient(wh, {"source": batch}, on_conflict)["source"]
+    return wh.replace("patient", upsert(wh.table("patient"), source, ["patient_id"]))
 
 
-def _patient_sides(spark, data_dir, cutoff, on_conflict=ON_CONFLICT):
+def _upsert_by_arrival(spark, data_dir, cutoff, on_conflict, upsert):
+    wh = Warehouse.fresh(spark, "upsert")
     before, after = split_by_arrival(read_feeds(spark, data_dir, ["patient"]), cutoff)
-    target = m.latest_per_key(before["patient"], "patient_id", on_conflict=on_conflict)
-    source = m.latest_per_key(after["patient"], "patient_id", on_conflict=on_conflict)
-    return target, source
+    wh.replace("patient", _one_per_patient(wh, {"target": before["patient"]}, on_conflict)["target"])
+    return upsert_patients(wh, after["patient"], upsert, on_conflict)
 
 
-def merge_upsert_patients(spark: SparkSession, data_dir: str, cutoff: str = "2021-01-01") -> DataFrame:
+def merge_upsert_patients(spark: SparkSession, data_dir: str, cutoff: str = "2021-01-01",
+                          on_conflict: str = "keep") -> DataFrame:
     """Merge the patient rows that arrived from ``cutoff`` on into the patient
     table: matched keys take the new row, new keys are added, others stay."""
-    wh = Warehouse.fresh(spark, "merge_upsert")
-    target, source = _patient_sides(spark, data_dir, cutoff)
-    wh.replace("patient", target)
-    return wh.replace("patient", m.merge_upsert(wh.table("patient"), source, ["patient_id"]))
+    return _upsert_by_arrival(spark, data_dir, cutoff, on_conflict, m.merge_upsert)
 
 
-def patch_upsert_patients(spark: SparkSession, data_dir: str, cutoff: str = "2021-01-01") -> DataFrame:
+def patch_upsert_patients(spark: SparkSession, data_dir: str, cutoff: str = "2021-01-01",
+                          on_conflict: str = "keep") -> DataFrame:
     """Upsert the newer patient rows column by column; a null keeps the old value."""
-    wh = Warehouse.fresh(spark, "patch_upsert")
-    target, source = _patient_sides(spark, data_dir, cutoff)
-    wh.replace("patient", target)
-    return wh.replace("patient", m.patch_upsert(wh.table("patient"), source, ["patient_id"]))
+    return _upsert_by_arrival(spark, data_dir, cutoff, on_conflict, m.patch_upsert)
 
 
 def update_insurance_cost(spark: SparkSession, data_dir: str, insurer: str = "Cedar Shield",
@@ -74,7 +100,9 @@ def insert_patients_with_defaults(spark: SparkSession, data_dir: str,
                                   load_time: dt.datetime | None = None) -> DataFrame:
     """Insert patient contacts by column list; last_change takes its declared
     default, the load time (a naive ``load_time`` is UTC)."""
-    t = load_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    t = load_time or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
+    if t.tzinfo:
+        t = t.astimezone(dt.timezone.utc).replace(tzinfo=None)
     wh = Warehouse.fresh(spark, "insert_defaults")
     name = wh.name("patient_contact")
     spark.sql(f"CREATE TABLE {name} (patient_id STRING, name STRING, email STRING, "
@@ -89,15 +117,19 @@ def insert_patients_with_defaults(spark: SparkSession, data_dir: str,
     return wh.table("patient_contact")
 
 
-def stamp_patient_changes(spark: SparkSession, data_dir: str, cutoff: str = "2021-01-01",
-                          old_stamp: str = "2021-01-01 00:00:00",
-                          change_time: str = "2024-01-01 00:00:00") -> DataFrame:
-    """Stamp inserted, changed and deleted patients between two snapshots."""
+def stamp_patient_changes(spark: SparkSession, data_dir: str, cutoff: str = "2021-01-01", since: str = "2016-01-01",
+                          old_stamp: str = "2021-01-01 00:00:00", change_time: str = "2024-01-01 00:00:00",
+                          on_conflict: str = "keep") -> DataFrame:
+    """Stamp inserted, changed and deleted patients between two snapshots.
+
+    The old snapshot holds what arrived before ``cutoff``, the new one what
+    arrived from ``since`` on: patients last sent before that are deleted.
+    """
     patient = read_table(spark, data_dir, "patient")
-    before, _ = split_by_arrival({"patient": patient}, cutoff)
-    old = m.latest_per_key(before["patient"], "patient_id", on_conflict=ON_CONFLICT)
-    new = m.latest_per_key(patient, "patient_id", on_conflict=ON_CONFLICT)
-    return m.stamp_changes(old, new, "patient_id", CONTACT_COLUMNS,
+    sides = {"old": patient.where(F.col("feed_date") < F.lit(cutoff).cast("date")),
+             "new": patient.where(F.col("feed_date") >= F.lit(since).cast("date"))}
+    one = _one_per_patient(Warehouse.fresh(spark, "stamp_changes"), sides, on_conflict)
+    return m.stamp_changes(one["old"], one["new"], "patient_id", CONTACT_COLUMNS,
                            utc_timestamp(F.lit(old_stamp)), utc_timestamp(F.lit(change_time)))
 
 
@@ -263,7 +295,8 @@ def preview_treatments(spark: SparkSession, data_dir: str, n: int = 10) -> DataF
 _LATEST = """(SELECT DISTINCT * FROM patient WHERE patient_id IS NOT NULL AND {cond}
   QUALIFY rank() OVER (PARTITION BY patient_id ORDER BY feed_date DESC) = 1)
   QUALIFY row_number() OVER (PARTITION BY patient_id ORDER BY
-    (name IS NOT NULL)::INT + (address IS NOT NULL)::INT + (phone IS NOT NULL)::INT + (email IS NOT NULL)::INT DESC) = 1"""
+    (name IS NOT NULL)::INT + (address IS NOT NULL)::INT + (phone IS NOT NULL)::INT + (email IS NOT NULL)::INT DESC,
+    name DESC NULLS LAST, address DESC NULLS LAST, phone DESC NULLS LAST, email DESC NULLS LAST) = 1"""
 _TARGET = "t AS (SELECT * FROM " + _LATEST.format(cond="feed_date < DATE '2021-01-01'") + ")"
 _SOURCE = "s AS (SELECT * FROM " + _LATEST.format(cond="feed_date >= DATE '2021-01-01'") + ")"
 MERGE_UPSERT_PATIENTS_SQL = f"""WITH {_TARGET}, {_SOURCE}
@@ -303,7 +336,7 @@ UNION ALL SELECT 'anti', (SELECT count(*) FROM medical_cost m ANTI JOIN insuranc
 PREVIEW_TREATMENTS_SQL = """SELECT * FROM treatment ORDER BY feed_date NULLS FIRST, patient_id NULLS FIRST,
   treatment NULLS FIRST, hospital NULLS FIRST, date_of_treatment NULLS FIRST, treatment_cost NULLS FIRST LIMIT 10"""
 STAMP_PATIENT_CHANGES_SQL = f"""WITH o AS (SELECT * FROM {_LATEST.format(cond="feed_date < DATE '2021-01-01'")}),
-n AS (SELECT * FROM {_LATEST.format(cond="TRUE")})
+n AS (SELECT * FROM {_LATEST.format(cond="feed_date >= DATE '2016-01-01'")})
 SELECT coalesce(n.patient_id, o.patient_id) AS patient_id,
   CASE WHEN n.patient_id IS NOT NULL THEN n.name ELSE o.name END AS name,
   CASE WHEN n.patient_id IS NOT NULL THEN n.address ELSE o.address END AS address,

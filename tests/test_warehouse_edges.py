@@ -89,7 +89,7 @@ def test_latest_per_key_conflicts(spark):
     assert kept == [("B", "1", d("2020-01-01"))]
     nulls = spark.createDataFrame([("A", None, d("2020-01-01")), ("A", "x", d("2020-01-01"))],
                                   "k string, v string, feed_date date")
-    assert m.latest_per_key(nulls, "k", on_conflict="most_complete").collect() == [("A", "x", d("2020-01-01"))]
+    assert m.latest_per_key(nulls, "k", on_conflict="keep").collect() == [("A", "x", d("2020-01-01"))]
 
 
 def test_stamp_changes_marks_inserts_updates_deletes(spark):
