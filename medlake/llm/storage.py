@@ -5,19 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from medlake.session import new_run_dir
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the shared folder and read back.
-
-    This cuts the lineage: a lost executor costs a reread, not a recomputation,
-    and values that depend on the partitioning are fixed from here on.
-    """
-    spark = df.sparkSession
-    path = f"{new_run_dir(spark, name)}/rows"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+from medlake.tables import stored
 
 
 def stored_in_order(df: DataFrame, name: str) -> DataFrame:
