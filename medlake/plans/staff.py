@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from medlake.operators.hierarchy import hierarchy
 from medlake.operators.skew import hot_keys, salted_join
 from medlake.sources.tables import read_table
 
@@ -106,6 +107,14 @@ def employee_manager_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.select("emp_id", "name", "manager_id", "manager_name")
 
 
+def staff_reporting_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every employee's level, head of the reporting line, and headcount and payroll below."""
+    emp = _employees(spark, data_dir)
+    placed = hierarchy(emp.select(F.col("emp_id").alias("id"), F.col("manager_id").alias("parent"), F.col("salary").alias("amount")))
+    return placed.withColumnRenamed("id", "emp_id").join(emp.select("emp_id", "name"), "emp_id").select(
+        "emp_id", "name", "level", F.col("head").alias("head_id"), F.col("n_below").alias("reports"), F.col("total_below").alias("payroll"))
+
+
 def staff_filter_compare(spark: SparkSession, data_dir: str, min_salary: float = 2000,
                          max_months: int = 10) -> DataFrame:
     """Staff paid above a bar with fewer months than another, by emp_id."""
@@ -152,6 +161,16 @@ SELECT emp_id, name, e.department, salary, department_avg FROM e JOIN d ON e.dep
 WHERE salary * c > s"""
 EMPLOYEE_MANAGER_PAIRS_SQL = """WITH e AS (SELECT DISTINCT * FROM staff)
 SELECT e.emp_id, e.name, e.manager_id, m.name AS manager_name FROM e LEFT JOIN e m ON e.manager_id = m.emp_id"""
+# Every pair of an employee and someone above; on a circle, everybody is above themselves too.
+STAFF_REPORTING_TREE_SQL = """WITH RECURSIVE e AS (SELECT DISTINCT * FROM staff),
+p AS (SELECT e.emp_id, m.emp_id AS boss FROM e JOIN e m ON e.manager_id = m.emp_id),
+up AS (SELECT * FROM p UNION SELECT up.emp_id, p.boss FROM up JOIN p ON p.emp_id = up.boss),
+above AS (SELECT emp_id, count(*) AS level, max(boss) FILTER (boss NOT IN (SELECT emp_id FROM p)) AS head FROM up GROUP BY emp_id),
+below AS (SELECT boss, count(*) AS reports, sum(salary) AS payroll FROM up JOIN e USING (emp_id) WHERE emp_id <> boss GROUP BY boss)
+SELECT e.emp_id, e.name, CAST(CASE WHEN above.level IS NULL THEN 0 WHEN head IS NOT NULL THEN above.level END AS INT) AS level,
+  CASE WHEN above.level IS NULL THEN e.emp_id ELSE head END AS head_id,
+  coalesce(reports, 0) AS reports, CAST(coalesce(payroll, 0) AS DECIMAL(22,2)) AS payroll
+FROM e LEFT JOIN above ON above.emp_id = e.emp_id LEFT JOIN below ON below.boss = e.emp_id"""
 STAFF_FILTER_COMPARE_SQL = """SELECT emp_id, name, salary, months FROM staff
 WHERE salary > 2000 AND months < 10 ORDER BY emp_id"""
 CHECK_STAFF_CONSTRAINTS_SQL = """SELECT * FROM (VALUES
