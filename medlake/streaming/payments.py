@@ -10,11 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from medlake.functions.dates import strict_timestamp
+from medlake.functions.dates import strict_timestamp, trim_space
+from medlake.operators.maintenance import latest_per_key
+from medlake.operators.skew import hot_keys, salted_join
 from medlake.schemas import MESSAGE_FIELDS
 from medlake.session import new_run_dir
-from medlake.tables import Warehouse
+from medlake.sources.tables import read_table
+from medlake.tables import Warehouse, stored
 
 WATERMARK = "10 minutes"
 # A plain decimal number, optionally signed, with an optional exponent and
@@ -143,6 +147,72 @@ def split_quarantine(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
+PAYMENT_KEY = ["patient_number", "treatment_cost", "event_time"]
+
+
+def append_new_payments(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
+    """Add the payments of a micro-batch that the table ``payments`` does not hold yet.
+
+    The table itself remembers what was seen, so a repeat is known however late
+    it comes, and no state grows in the executors' memory.  A batch has its own
+    partition: run again after a stop, it replaces what it had written.  Only
+    files with event times of the batch's range are read.
+    """
+    new = batch.dropDuplicates(PAYMENT_KEY).persist()
+    try:
+        first, last = new.agg(F.min("event_time"), F.max("event_time")).first()
+        if first:
+            seen = wh.table("payments").where((F.col("batch") != batch_id) & F.col("event_time").between(F.lit(first), F.lit(last)))
+            # Stored first: a table can't be overwritten by a query that reads it.
+            wh.overwrite_partition("payments", stored(new.join(seen, PAYMENT_KEY, "left_anti"), "new-payments"), "batch", str(batch_id))
+    finally:
+        new.unpersist()
+
+
+def collect_payments(wh: Warehouse, messages: DataFrame, checkpoint: str) -> DataFrame:
+    """Follow a message stream and store each unprocessed payment once; returns all payments so far."""
+    schema = T.StructType([T.StructField("patient_number", T.LongType()), T.StructField("treatment_cost", T.DoubleType()),
+                           T.StructField("event_time", T.TimestampType()), T.StructField("batch", T.LongType())])
+    wh.create_partitioned("payments", schema, "batch")
+    good = parse_messages(messages).where(quarantine_reason().isNull() & (F.col("treatment_status") == "Unprocessed"))
+    payments = good.select(F.col("patient_id").alias("patient_number"), "treatment_cost", "event_time")
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        # A micro-batch has a session of its own.
+        append_new_payments(Warehouse(batch.sparkSession, wh.database, wh.root), batch, batch_id)
+
+    (payments.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
+    wh.spark.catalog.refreshTable(wh.name("payments"))
+    return wh.table("payments").drop("batch")
+
+
+def with_contacts(payments: DataFrame, patient: DataFrame) -> DataFrame:
+    """Payments with the current name, phone and email of their patient, null for unknown ones."""
+    number = F.col("patient_number").cast("string")
+    key = F.when(F.col("patient_number").between(0, 9_999_999_999), F.concat(F.lit("P"), F.lpad(number, 10, "0")))
+    contacts = latest_per_key(patient, "patient_id", on_conflict="keep").select("patient_id", "name", "phone", "email")
+    keyed = payments.withColumn("patient_id", key)
+    return salted_join(keyed, contacts, "patient_id", hot_keys(keyed, "patient_id"), how="left").select(*PAYMENT_KEY, "name", "phone", "email")
+
+
+def unprocessed_payment_followup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every unprocessed payment once, with whom to contact about it."""
+    wh = Warehouse.fresh(spark, "payment_followup")
+    payments = collect_payments(wh, _message_source(spark, data_dir), f"{wh.root}/_checkpoint")
+    return with_contacts(payments, read_table(spark, data_dir, "patient"))
+
+
+def payment_status_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment messages and their total cost by event day and status, repeated deliveries counted once."""
+    parsed = parse_messages(read_table(spark, data_dir, "transaction_messages")).where(quarantine_reason().isNull())
+    status = F.lower(trim_space(F.col("treatment_status")))
+    once = parsed.select("patient_id", "treatment_cost", status.alias("status"), "event_time").distinct()
+    # The day in UTC, whatever the session's time zone.
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros("event_time") / 86_400_000_000).cast("int"))
+    return once.groupBy(day.alias("event_day"), "status").agg(F.count("*").alias("messages"), F.sum("treatment_cost").alias("total_cost"))
+
+
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store parsed messages and a quarantine of unparsable ones; returns the quarantine."""
     messages = spark.read.parquet(f"{data_dir.rstrip('/')}/transaction_messages.parquet")
