@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from medlake.functions.dates import clean_iso_date
@@ -41,3 +41,25 @@ def build_fact(medical_cost: DataFrame, insurance: DataFrame, treatment: DataFra
     hot = hot_keys(tr, "patient_id") if hot is None else hot
     fact = salted_join(tr, cover, "patient_id", hot)
     return fact.select(*FACT_COLUMNS)
+
+
+def added_fact(medical_cost: DataFrame, insurance: DataFrame, treatment: DataFrame, is_new: Column, hot: dict) -> DataFrame:
+    """The fact rows that new rows bring: every combination with a new row in it.
+
+    The feeds hold old and new rows, told apart by ``is_new``; their dates are
+    clean.  Only patients with a new row are joined.  Of their old treatments,
+    only those are read whose patient has a new medical cost or insurance, so the
+    treatments are joined once.
+    """
+    def ids(df: DataFrame) -> DataFrame:
+        return df.where(is_new & F.col("patient_id").isNotNull()).select("patient_id")
+
+    covered = ids(medical_cost).unionAll(ids(insurance)).distinct()
+    touched = covered.unionAll(ids(treatment)).distinct()
+    mc = medical_cost.select(*_MEDICAL, is_new.alias("_new_cost")).join(touched, "patient_id", "left_semi")
+    ins = insurance.select(*_INSURANCE, is_new.alias("_new_insurance")).join(touched, "patient_id", "left_semi")
+    columns = [*_TREATMENT, is_new.alias("_new_treatment")]
+    tr = (treatment.where(is_new & F.col("patient_id").isNotNull()).select(*columns)
+          .unionAll(treatment.where(~is_new).select(*columns).join(covered, "patient_id", "left_semi")))
+    fact = salted_join(tr, mc.join(ins, "patient_id"), "patient_id", hot)
+    return fact.where("_new_cost or _new_insurance or _new_treatment").select(*FACT_COLUMNS)

@@ -7,12 +7,19 @@ the catalog entry at it with ``ALTER TABLE ... SET LOCATION``: a reader sees
 either the old or the new version, never a partial one, and a failed write
 leaves the old version in place.  The swap assumes one writer per table.
 
+Several tables are replaced together in a new generation: they are built under
+names of their own, and a single change of the database's properties says which
+names are current.  A stop at any moment leaves either all old or all new tables.
+A :class:`Warehouse` keeps to the generation it found when it was made; the old
+tables stay until the next one is begun.
+
 Version folders live under the warehouse root, which defaults to a run folder
 under the session's shared ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +28,10 @@ from pyspark.sql.utils import AnalysisException
 from medlake.session import new_run_dir, unique_name
 
 
+# What tells the tables of one generation from those of another.
+GENERATION = re.compile("__[0-9a-f]{12}$")
+
+
 def _sql_type(dtype) -> str:
     return dtype.simpleString()
 
@@ -37,23 +48,28 @@ def ddl_columns(schema) -> str:
 class Warehouse:
     """A catalog database whose tables are versioned folders under ``root``."""
 
-    def __init__(self, spark: SparkSession, database: str, root: str, suffix: str = ""):
+    def __init__(self, spark: SparkSession, database: str, root: str):
         self.spark = spark
-        self.suffix = suffix
         self.database = database
         self.root = root.rstrip("/")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}/_managed'")
+        self.current = self._generation()
 
     @classmethod
     def fresh(cls, spark: SparkSession, job: str) -> "Warehouse":
         """A new, empty warehouse for one run of ``job``."""
         return cls(spark, unique_name(job), new_run_dir(spark, job))
 
+    def _generation(self) -> dict[str, str]:
+        """The catalog name of every table that was last replaced together with others."""
+        about = self.spark.sql(f"DESCRIBE DATABASE EXTENDED `{self.database}`").where("info_name = 'Properties'").first()
+        return dict(re.findall(r"\(current\.(\w+),(\w+)\)", about[1])) if about else {}
+
     def name(self, table: str) -> str:
-        return f"`{self.database}`.`{table}{self.suffix}`"
+        return f"`{self.database}`.`{self.current.get(table, table)}`"
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(f"{self.database}.{table}{self.suffix}")
+        return self.spark.catalog.tableExists(f"{self.database}.{self.current.get(table, table)}")
 
     def table(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
@@ -108,28 +124,37 @@ class Warehouse:
     def drop(self, table: str) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
 
-    def staged(self) -> "Warehouse":
-        """The same warehouse seen through empty tables that are not in use yet."""
-        found = Warehouse(self.spark, self.database, self.root, "_next")
-        for table in self.tables():
-            if table.endswith("_next"):
-                found.drop(table.removesuffix("_next"))
+    def next_generation(self, tables: list[str]) -> "Warehouse":
+        """The same warehouse with new names for ``tables``, which do not exist yet.
+
+        What is left of older generations, finished or not, is dropped first."""
+        found = Warehouse(self.spark, self.database, self.root)
+        for name in self._catalog_names():
+            if GENERATION.search(name) and name not in found.current.values():
+                self.spark.sql(f"DROP TABLE IF EXISTS `{self.database}`.`{name}`")
+        mark = uuid.uuid4().hex[:12]
+        found.current |= {table: f"{table}__{mark}" for table in tables}
         return found
 
-    def adopt(self, staged: "Warehouse", tables: list[str]) -> None:
-        """Put the finished tables of ``staged`` in the place of the present ones."""
-        for table in tables:
-            self.drop(table)
-            self.spark.sql(f"ALTER TABLE {staged.name(table)} RENAME TO {self.name(table)}")
+    def adopt(self, following: "Warehouse", tables: list[str]) -> None:
+        """Make the finished ``tables`` of the ``following`` generation current, all at once."""
+        names = ", ".join(f"'current.{t}' = '{following.current[t]}'" for t in tables)
+        self.spark.sql(f"ALTER DATABASE `{self.database}` SET DBPROPERTIES ({names})")
+        self.current = self._generation()
 
     def truncate(self, table: str) -> DataFrame:
         """Remove every row and keep the schema (an empty new version)."""
         empty = self.spark.createDataFrame([], self.table(table).schema)
         return self.replace(table, empty)
 
-    def tables(self) -> list[str]:
+    def _catalog_names(self) -> list[str]:
         return [t.name for t in self.spark.catalog.listTables(self.database) if not t.isTemporary]
 
+    def tables(self) -> list[str]:
+        """The current tables, by the names that :meth:`table` takes."""
+        there = set(self._catalog_names())
+        return sorted(t for t in {GENERATION.sub("", name) for name in there} if self.current.get(t, t) in there)
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared folder and read back.
