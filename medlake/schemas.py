@@ -71,6 +71,9 @@ LANDED_HEADERS = {
                           "hospital", "date_of_treatment"],
 }
 
+# The feed that each landing folder belongs to.
+LANDED_FEEDS = {"patient": "patient", "medicalCost": "medical_cost", "insurance": "insurance", "hospitalTreatment": "treatment"}
+
 STAFF = T.StructType([
     T.StructField("emp_id", T.LongType()),
     T.StructField("name", T.StringType()),
