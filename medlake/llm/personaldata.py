@@ -7,7 +7,8 @@ and "dot" in place of their signs.  It keeps the source range of everything it
 rewrites, so what is found in the rewritten text is reported at its place in the
 source.  Positions count code points; ends are exclusive.
 
-A null text is an empty text: no spans, and redaction leaves it null.  Equal rows
+A null text is an empty text: no spans, and redaction leaves it null.  Very long
+texts are searched whole, at a cost in proportion to their length.  Equal rows
 get equal results; an empty table gives an empty one; other input columns are
 kept.
 """
@@ -17,6 +18,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_right
 from collections.abc import Iterator
+from unicodedata import normalize
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,10 +35,13 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-# Cyrillic, Greek and full-width characters that look like ASCII ones.
+# Cyrillic, Greek, full-width and mathematical characters that look like ASCII ones.
 LOOKALIKES = str.maketrans(
     "аеорсухіјѕԁһԛԝАВЕКМНОРСТХІЈЅοαικνρυΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "aeopcyxijsdhqwABEKMHOPCTXIJSoaiknpuABEZHIKMNOPTYX"
-) | {c: c - 0xFEE0 for c in range(0xFF01, 0xFF5F)}
+) | {c: c - 0xFEE0 for c in range(0xFF01, 0xFF5F)} | {
+    c: same for c in range(0x1D400, 0x1D800) if (same := normalize("NFKC", chr(c))).isascii()}
+# Characters without width: soft hyphen, zero-width spaces and joiners, byte-order mark.
+_HIDDEN = re.compile("[\u00ad\u200b-\u200d\u2060\ufeff]")
 _LOOKALIKE = re.compile(f"[{''.join(map(chr, LOOKALIKES))}]")
 
 DIGITS = {"zero": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6", "seven": "7",
@@ -68,7 +73,8 @@ def find_plain(text: str) -> list[tuple[int, str, int]]:
     """(start, kind, end) of what stands undisguised in ``text``, in order of start and kind."""
     found = [(a, 0, b) for a, b in _emails(text)] if "@" in text else []
     for m in _IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
+        # Leading zeros go first: a part may have more digits than int() takes.
+        if all(len(part) <= 3 and int(part or "0") <= 255 for part in (p.lstrip("0") for p in m[0].split("."))):
             found.append((m.start(), 1, m.end()))
     for m in _CARD.finditer(text):
         if m.end() - m.start() >= 12:
@@ -96,6 +102,7 @@ def _rewrites(text: str) -> list[tuple[int, int, str]]:
         edits.append((start, end, "@" if (m[1] or m[2]) in ("at", "@") else "."))
     for run in _SPELLED.finditer(lower):
         edits += [(m.start(), m.end(), DIGITS[m[0].rstrip(" -")]) for m in _DIGIT.finditer(lower, *run.span())]
+    edits += [(*m.span(), "") for m in _HIDDEN.finditer(text)]
     return sorted(edits)
 
 
@@ -126,9 +133,9 @@ def find_disguised(text: str) -> list[tuple[int, str, int]]:
 
 
 def spans_of(text: str) -> list[dict]:
-    """All spans of ``text``; a disguised one counts where no plain one lies."""
+    """All spans of ``text``; a disguised one counts unless it lies within a plain one."""
     plain = find_plain(text)
-    more = [s for s in find_disguised(text) if all(s[2] <= a or b <= s[0] for a, _, b in plain)]
+    more = [s for s in find_disguised(text) if not any(a <= s[0] and s[2] <= b for a, _, b in plain)]
     order = {kind: k for k, kind in enumerate(KINDS)}
     return [{"kind": k, "start": a, "end": b, "disguised": d}
             for a, k, b, d in sorted([(*s, False) for s in plain] + [(*s, True) for s in more],

@@ -49,12 +49,24 @@ def test_plain_search_equals_the_patterns(text):
      "plus four four two zero seven nine four six zero one two"),
     ("host 10 [dot] 0 (dot) 0 [.] 7", "ip", "10 [dot] 0 (dot) 0 [.] 7"),
     ("４１１１ １１１１ １１１１ １１１１", "card", "４１１１ １１１１ １１１１ １１１１"),
+    ("to a\u200bnn@exa\u00admple.org.", "email", "a\u200bnn@exa\u00admple.org"),
 ])
 def test_disguises_map_back_to_the_source(text, kind, found):
     spans = personaldata.spans_of(text)
     assert [(s["kind"], text[s["start"]:s["end"]], s["disguised"]) for s in spans] == [(kind, found, True)]
 
 
+def test_a_disguise_that_reaches_further_is_found_too():
+    text = "to \U0001d41ann@example.org"
+    assert [(s["start"], s["end"], s["disguised"]) for s in personaldata.spans_of(text)] == [(3, 18, True), (4, 18, False)]
+
+
+def test_parts_of_an_address_may_have_many_zeros():
+    text = "0" * 5000 + "1.1.1.1"
+    assert personaldata.find_plain(text) == [(0, "ip", len(text))]
+    assert personaldata.find_plain("0" * 5000 + "256.1.1.1") == []
+
+
 @pytest.mark.parametrize("gap", ["", " "])
 @pytest.mark.parametrize("brackets", ["[]", "()", "{}", "<>"])
 def test_each_disguised_sign_is_found_alone(brackets, gap):
