@@ -42,7 +42,8 @@ LOOKALIKES = str.maketrans(
     c: same for c in range(0x1D400, 0x1D800) if (same := normalize("NFKC", chr(c))).isascii()}
 # Characters without width: soft hyphen, zero-width spaces and joiners, byte-order mark.
 _HIDDEN = re.compile("[\u00ad\u200b-\u200d\u2060\ufeff]")
-_LOOKALIKE = re.compile(f"[{''.join(map(chr, LOOKALIKES))}]")
+# Whole ranges for the many: a class of single characters is searched far more slowly.
+_LOOKALIKE = re.compile(f"[{''.join(chr(c) for c in LOOKALIKES if c < 0xFF00)}\uff01-\uff5e\U0001d400-\U0001d7ff]")
 
 DIGITS = {"zero": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6", "seven": "7",
           "eight": "8", "nine": "9", "plus": "+"}
