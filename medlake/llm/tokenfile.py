@@ -31,14 +31,15 @@ from pyspark.sql import functions as F
 from medlake.llm.wordtable import in_slices, split_words, tokenizer_path, tokenizer_text, word_table
 from medlake.session import new_run_dir
 from medlake.sources.tables import read_table
+from medlake.tables import stored
 
 BLOCK_IDS = 1 << 18
 WIDTH = 4  # bytes of an id
 
 
-def to_planes(ids: np.ndarray, packer: zstandard.ZstdCompressor) -> list[bytes]:
-    """The compressed byte planes of ``ids``, lowest bytes first."""
-    return [packer.compress(plane.tobytes()) for plane in ids.astype("<u4").view(np.uint8).reshape(-1, WIDTH).T]
+def planes_of(ids: np.ndarray) -> np.ndarray:
+    """The byte planes of ``ids``, one a row, lowest bytes first."""
+    return ids.astype("<u4").view(np.uint8).reshape(-1, WIDTH).T
 
 
 def from_planes(planes: list[bytes], unpacker: zstandard.ZstdDecompressor) -> np.ndarray:
@@ -47,16 +48,39 @@ def from_planes(planes: list[bytes], unpacker: zstandard.ZstdDecompressor) -> np
     return np.ascontiguousarray(np.array(rows).T).view("<u4").ravel()
 
 
+def encoded(docs: DataFrame, tokenizer: str, end_id: int, key: str, text: str) -> DataFrame:
+    """``key``, and ``planes``: the byte planes of each document's ids and end id, one behind the other."""
+    definition = tokenizer_text(tokenizer)
+    end = np.array([end_id], np.uint32)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = word_table(definition)
+        for batch in batches:
+            for some in in_slices(batch, "_words"):
+                ids, starts = table.encode(some.column("_words"))
+                # Each document's end id goes behind its last one.
+                planes = planes_of(np.insert(ids, starts[1:], end))
+                starts = starts + np.arange(len(starts))
+                rows = [planes[:, a:b].tobytes() for a, b in zip(starts.tolist(), starts[1:].tolist())]
+                yield pa.RecordBatch.from_arrays([some.column("key"), pa.array(rows, pa.binary())], names=["key", "planes"])
+
+    rows = docs.select(F.col(key).alias("key"), split_words(F.col(text)).alias("_words"))
+    return rows.mapInArrow(run, f"key {rows.schema['key'].dataType.simpleString()}, planes binary")
+
+
 def write_token_ids(docs: DataFrame, tokenizer: str, end_id: int, path: str, key: str = "doc_id",
                     text: str = "text", block_ids: int = BLOCK_IDS) -> None:
-    """Write the ids of every document to the new folder ``path``."""
-    definition = tokenizer_text(tokenizer)
-    kind = docs.select(key).schema[0].dataType.simpleString()
-    schema = (f"part int, block int, first long, n_ids int, "
-              f"documents array<struct<key: {kind}, row: long, n_ids: int, whole: boolean>>, planes array<binary>")
+    """Write the ids of every document to the new folder ``path``.
+
+    Documents are encoded where they lie.  Only their ids are sorted, so no task
+    holds a table of words and a sort at once."""
+    coded = stored(encoded(docs, tokenizer, end_id, key, text), "coded")
+    schema = (f"part int, block int, first long, n_ids int, documents array<struct<key: {coded.schema['key'].dataType.simpleString()}, "
+              "row: long, n_ids: int, whole: boolean>>, planes array<binary>")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, packer = word_table(definition), zstandard.ZstdCompressor(level=3)
+        free_words()
+        packer = zstandard.ZstdCompressor(level=3)
         part, block, row, room = TaskContext.get().partitionId(), 0, 0, block_ids
         held: list[np.ndarray] = []
         inside: list[dict] = []
@@ -64,8 +88,8 @@ def write_token_ids(docs: DataFrame, tokenizer: str, end_id: int, path: str, key
 
         def finished() -> pa.RecordBatch:
             return pa.RecordBatch.from_pylist([{
-                "part": part, "block": block, "first": block * block_ids, "n_ids": block_ids - room,
-                "documents": inside, "planes": to_planes(np.concatenate(held), packer)}], out_schema)
+                "part": part, "block": block, "first": block * block_ids, "n_ids": block_ids - room, "documents": inside,
+                "planes": [packer.compress(b"".join(planes)) for planes in zip(*held)]}], out_schema)
 
         for batch in batches:
             document = pa.struct([("key", batch.schema.field("key").type), ("row", pa.int64()),
@@ -73,38 +97,40 @@ def write_token_ids(docs: DataFrame, tokenizer: str, end_id: int, path: str, key
             out_schema = pa.schema([("part", pa.int32()), ("block", pa.int32()), ("first", pa.int64()),
                                     ("n_ids", pa.int32()), ("documents", pa.list_(document)),
                                     ("planes", pa.list_(pa.binary()))])
-            for some in in_slices(batch, "_words"):
-                ids, starts = table.encode(some.column("_words"))
-                for name, a, b in zip(some.column("key").to_pylist(), starts.tolist(), starts[1:].tolist()):
-                    own = np.append(ids[a:b], np.uint32(end_id))
-                    whole = len(own) <= room
-                    while len(own):
-                        now, own = own[:room], own[room:]
-                        held.append(now)
-                        inside.append({"key": name, "row": row, "n_ids": len(now), "whole": whole})
-                        room -= len(now)
-                        if not room:
-                            yield finished()
-                            block, held, inside, room = block + 1, [], [], block_ids
-                    row += 1
+            for name, planes in zip(batch.column("key").to_pylist(), batch.column("planes")):
+                own = np.frombuffer(planes.as_buffer(), np.uint8).reshape(WIDTH, -1)
+                whole = own.shape[1] <= room
+                while own.shape[1]:
+                    now, own = own[:, :room], own[:, room:]
+                    held.append([plane.tobytes() for plane in now])
+                    inside.append({"key": name, "row": row, "n_ids": now.shape[1], "whole": whole})
+                    room -= now.shape[1]
+                    if not room:
+                        yield finished()
+                        block, held, inside, room = block + 1, [], [], block_ids
+                row += 1
         if held:
             yield finished()
 
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     # The row number parts equal keys, so that a key with many rows fills many partitions.
-    ordered = (rows.withColumn("_row", F.monotonically_increasing_id()).repartitionByRange("key", "_row")
-               .sortWithinPartitions("key", "_row").select("key", split_words(F.col("text")).alias("_words")))
+    ordered = (coded.withColumn("_row", F.monotonically_increasing_id()).repartitionByRange("key", "_row")
+               .sortWithinPartitions("key", "_row").select("key", "planes"))
     ordered.mapInArrow(run, schema).write.option("compression", "none").parquet(path)
 
 
+def free_words() -> None:
+    """Drop the table that encoding tasks left in this worker process: later steps need the room."""
+    word_table.cache_clear()
+    pa.default_memory_pool().release_unused()
+
+
 def _pieces(blocks: DataFrame, whole: bool) -> DataFrame:
     """The ids of the documents that lie in one block (``whole``), or the parts of the others."""
     schema = blocks.select("part", "first", "n_ids", F.explode("documents").alias("d")).select(
         "d.key", "part", "d.row", "first", "n_ids", F.lit(b"").alias("ids")).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        word_table.cache_clear()  # left by writing tasks of this worker; reading needs the room
-        pa.default_memory_pool().release_unused()
+        free_words()
         unpacker = zstandard.ZstdDecompressor()
         for batch in batches:
             for part, first, inside, planes in zip(*(batch.column(c) for c in ("part", "first", "documents", "planes"))):
