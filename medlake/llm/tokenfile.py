@@ -19,6 +19,8 @@ follow each other in any order.  An empty table gives an empty folder.
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Iterator
 
 import numpy as np
@@ -121,7 +123,11 @@ def write_token_ids(docs: DataFrame, tokenizer: str, end_id: int, path: str, key
 def free_words() -> None:
     """Drop the table that encoding tasks left in this worker process: later steps need the room."""
     word_table.cache_clear()
+    gc.collect()
     pa.default_memory_pool().release_unused()
+    # Most of the table was small pieces, which the C library keeps for itself unless asked.
+    if hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
 
 
 def _pieces(blocks: DataFrame, whole: bool) -> DataFrame:
