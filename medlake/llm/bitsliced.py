@@ -23,33 +23,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from medlake.llm.storage import running_start, stored_in_order
 from medlake.sources.tables import read_table
 
-ROWS = 8192  # vectors in a block of the index
-QUERIES = 256  # queries that meet a block at once
-
-
-def _blocks(vectors: DataFrame, size: int, sliced: bool) -> DataFrame:
-    """The vectors in blocks of up to ``size`` rows of one length, ordered by id, with their bitmaps if ``sliced``."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("id").to_numpy()
-            starts = np.asarray(batch.column("values").offsets)
-            flat = batch.column("values").flatten().to_numpy()
-            lengths = np.diff(starts)
-            for width in np.unique(lengths):
-                own = np.flatnonzero(lengths == width)
-                own = own[np.argsort(ids[own], kind="stable")]
-                for k in range(0, len(own), size):
-                    rows = own[k:k + size]
-                    values = flat[(starts[rows] - starts[0])[:, None] + np.arange(width)]
-                    yield pa.RecordBatch.from_pydict({
-                        "width": pa.array([width], pa.int32()), "ids": [ids[rows].astype("<i8").tobytes()],
-                        "values": [values.astype("<i8").tobytes()],
-                        "slices": [slices(values).tobytes() if sliced else b""]})
-
-    return vectors.mapInArrow(run, "width int, ids binary, values binary, slices binary")
+ROWS = 16384  # vectors in a block of the index, about
 
 
 def slices(values: np.ndarray) -> np.ndarray:
@@ -109,31 +85,55 @@ def best_rows(total: list[np.ndarray], allowed: np.ndarray, k: int) -> np.ndarra
     return np.concatenate([rows, _places(open_)[:k - len(rows)]])
 
 
+def dealt(queries: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The candidates dealt to blocks by their id, each block followed by every query of its vectors' length.
+
+    A row is a single vector in the smallest type that holds all components, so
+    neither a shuffle nor a task ever meets a large row."""
+    both = candidates.select("id", "values", F.lit(False).alias("asks")).unionAll(queries.select("id", "values", F.lit(True)))
+    count, low, high = both.agg(F.count("*"), F.min(F.array_min("values")), F.max(F.array_max("values"))).first()
+    kind = next(t for t, bits in (("smallint", 15), ("int", 31), ("bigint", 63))
+                if bits == 63 or -(1 << bits) <= (low or 0) and (high or 0) < 1 << bits)
+    blocks = -(-count // ROWS) or 1
+    home = F.array(F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
+    every = F.sequence(F.lit(0), F.lit(blocks - 1))
+    return (both.select(F.size("values").alias("width"), F.explode(F.when(F.col("asks"), every).otherwise(home)).alias("block"),
+                        "asks", "id", F.col("values").cast(f"array<{kind}>").alias("values"))
+            # More partitions than blocks, so that few blocks share one.
+            .repartition(4 * blocks, "width", "block").sortWithinPartitions("width", "block", "asks", "id"))
+
+
 def top_matches(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     """The ``k`` best candidates of every query; both have ``id`` and whole-number ``values``.
 
     Returns query_id, rank (from 1), id and score.
     """
-    index = running_start(stored_in_order(_blocks(candidates, ROWS, True), "index"), [], None, "block")
-    asked = _blocks(queries.dropDuplicates(["id", "values"]), QUERIES, False).select(
-        "width", F.col("ids").alias("query_ids"), F.col("values").alias("queries"))
-    count = index.count()
-    # Every block of queries goes to every block of the index.
-    pairs = index.join(asked.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(max(count - 1, 0))))),
-                       ["width", "block"])
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        here, held, planes = None, [], None
         for batch in batches:
-            for row in range(batch.num_rows):
-                width, bitmaps, *data = (batch.column(c)[row].as_py() for c in (
-                    "width", "slices", "ids", "values", "query_ids", "queries"))
-                ids, values, query_ids, asked_values = (np.frombuffer(x, "<i8") for x in data)
-                values, asked_values = values.reshape(len(ids), width), asked_values.reshape(len(query_ids), width)
-                words = -(-len(ids) // 64)
-                planes = np.frombuffer(bitmaps, np.uint64).reshape(width, len(bitmaps) // (8 * max(1, width) * words), words)
-                every = np.packbits(np.arange(words * 64) < len(ids)).view(np.uint64)
+            place = np.stack([batch.column(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("width", "block", "asks")], 1)
+            cuts = [0, *(np.flatnonzero((place[1:] != place[:-1]).any(1)) + 1), len(place)]
+            for start, end in zip(cuts, cuts[1:]):
+                if start == end:
+                    continue
+                width, block, asks = place[start].tolist()
+                if here != (width, block):
+                    here, held, planes = (width, block), [], None
+                some = batch.slice(start, end - start)
+                own_ids = some.column("id").to_numpy()
+                vectors = some.column("values").flatten().to_numpy().reshape(len(own_ids), width)
+                if not asks:
+                    held.append((own_ids, vectors))
+                    continue
+                if not held:
+                    continue
+                if planes is None:
+                    ids, values = (np.concatenate(part) for part in zip(*held))
+                    values = values.astype(np.int64)
+                    planes = slices(values)
+                    every = np.packbits(np.arange(planes.shape[2] * 64) < len(ids)).view(np.uint64)
                 found = {"query_id": [], "query": [], "id": [], "score": []}
-                for n, (own, query) in enumerate(zip(query_ids, asked_values)):
+                for own, query in zip(own_ids, vectors.astype(np.int64)):
                     allowed = every.copy()
                     for same in range(*np.searchsorted(ids, [own, own + 1])):
                         allowed.view(np.uint8)[same // 8] &= ~(128 >> same % 8) & 255
@@ -144,7 +144,8 @@ def top_matches(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
                     found["score"] += (values[best] @ query).tolist()
                 yield pa.RecordBatch.from_pydict({c: pa.array(v, pa.int64()) for c, v in found.items()})
 
-    found = pairs.mapInArrow(run, "query_id long, query long, id long, score long")
+    found = dealt(queries.dropDuplicates(["id", "values"]), candidates).mapInArrow(
+        run, "query_id long, query long, id long, score long")
     order = Window.partitionBy("query_id", "query").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "query_id", "rank", "id", "score")

@@ -28,6 +28,19 @@ def test_matches_are_exact(spark, kind, monkeypatch):
     assert sorted(map(tuple, out)) == expected(rows, 10, 5)
 
 
+def test_many_blocks_of_small_rows(spark, monkeypatch):
+    monkeypatch.setattr(bitsliced, "ROWS", 32)
+    rng = np.random.default_rng(5)
+    rows = [*enumerate(rng.integers(-3, 4, (400, 6)).tolist()), (500, []), (501, []), (510, [])]
+    df = spark.createDataFrame(rows, "id long, values array<long>")
+    queries = df.where(F.col("id") % 10 == 0)
+    assert sorted(map(tuple, bitsliced.top_matches(queries, df, 5).collect())) == expected(rows, 10, 5)
+    # What is shuffled are single vectors, however many there are in a block.
+    dealt = bitsliced.dealt(queries, df)
+    assert dealt.select("block").distinct().count() > 10
+    assert dealt.where("size(values) > 6").count() == 0 and dealt.schema["values"].dataType.simpleString() == "array<smallint>"
+
+
 def test_job_leaves_out_unusable_vectors(spark, tmp_path):
     rows = [(0, [0.5, 0.5]), (1, [0.5, None]), (2, None), (3, [float("nan"), 1.0]), (4, [float("inf"), 1.0]),
             (5, [0.25, 0.25]), (None, [1.0, 1.0]), (6, [-0.001, 0.0])]
