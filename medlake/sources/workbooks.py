@@ -2,8 +2,9 @@
 
 Spark has no workbook source, so the files are read with the ``binaryFile``
 source and decoded on the executors by ``mapInPandas`` with the standard
-library (an .xlsx file is a zip of XML parts).  Each task holds one workbook
-in memory at a time; the work scales with the number of files.
+library (an .xlsx file is a zip of XML parts).  Sheets are read row by row and
+handed on in parts, so a task holds the compressed workbooks of one batch, the
+shared strings of one of them and a few thousand rows, however long the sheets are.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import io
 import re
 import zipfile
 import xml.etree.ElementTree as ET
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 
 from medlake.tables import Warehouse
 
+ROWS = 5000  # decoded rows that are handed on together
 CELL_SCHEMA = "path string, sheet string, row_number int, cells array<string>"
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
@@ -38,40 +41,56 @@ def _text(node) -> str:
     return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
 
 
+def _elements(part, name: str):
+    """The elements ``name`` of an XML part, in order; what was read before is let go."""
+    path = []
+    for event, node in ET.iterparse(part, ("start", "end")):
+        if event == "start":
+            path.append(node)
+            continue
+        path.pop()
+        if node.tag == f"{{{_NS['m']}}}{name}":
+            yield node
+            if path:
+                path[-1].clear()
+
+
 def workbook_rows(path: str, content: bytes):
     """(path, sheet, row number, cell texts) for every row of every sheet."""
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         names = set(z.namelist())
         shared = []
         if "xl/sharedStrings.xml" in names:
-            shared = [_text(si) for si in ET.fromstring(z.read("xl/sharedStrings.xml")).findall("m:si", _NS)]
+            with z.open("xl/sharedStrings.xml") as part:
+                shared = [_text(si) for si in _elements(part, "si")]
         rels = {r.get("Id"): r.get("Target") for r in
                 ET.fromstring(z.read("xl/_rels/workbook.xml.rels")).findall("p:Relationship", _NS)}
         book = ET.fromstring(z.read("xl/workbook.xml"))
         for sheet in book.find("m:sheets", _NS).findall("m:sheet", _NS):
             target = rels[sheet.get(f"{{{_NS['r']}}}id")].lstrip("/")
             part = target if target.startswith("xl/") else f"xl/{target}"
-            data = ET.fromstring(z.read(part)).find("m:sheetData", _NS)
-            for row in data.findall("m:row", _NS):
-                cells = {}
-                for c in row.findall("m:c", _NS):
-                    kind = c.get("t")
-                    v = c.find("m:v", _NS)
-                    if kind == "s":
-                        value = shared[int(v.text)]
-                    elif kind == "inlineStr":
-                        value = _text(c.find("m:is", _NS))
-                    else:
-                        value = None if v is None else v.text
-                    cells[_column_index(c.get("r"))] = value
-                width = max(cells) + 1 if cells else 0
-                yield path, sheet.get("name"), int(row.get("r")), [cells.get(i) for i in range(width)]
+            with z.open(part) as data:
+                for row in _elements(data, "row"):
+                    cells = {}
+                    for c in row.findall("m:c", _NS):
+                        kind = c.get("t")
+                        v = c.find("m:v", _NS)
+                        if kind == "s":
+                            value = shared[int(v.text)]
+                        elif kind == "inlineStr":
+                            value = _text(c.find("m:is", _NS))
+                        else:
+                            value = None if v is None else v.text
+                        cells[_column_index(c.get("r"))] = value
+                    width = max(cells) + 1 if cells else 0
+                    yield path, sheet.get("name"), int(row.get("r")), [cells.get(i) for i in range(width)]
 
 
 def _decode(batches):
     for pdf in batches:
-        out = [r for path, content in zip(pdf["path"], pdf["content"]) for r in workbook_rows(path, content)]
-        yield pd.DataFrame(out, columns=["path", "sheet", "row_number", "cells"])
+        rows = (r for path, content in zip(pdf["path"], pdf["content"]) for r in workbook_rows(path, content))
+        while some := list(islice(rows, ROWS)):
+            yield pd.DataFrame(some, columns=["path", "sheet", "row_number", "cells"])
 
 
 def read_workbook_cells(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import tracemalloc
 import zipfile
 
 from medlake.sources.workbooks import sheet_tables, workbook_rows
@@ -22,13 +23,13 @@ _SHEET = ('<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/200
           '<row r="3"><c r="A3"><v>7</v></c></row></sheetData></worksheet>')
 
 
-def _book() -> bytes:
+def _book(sheet: str = _SHEET) -> bytes:
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w") as z:
         z.writestr("xl/workbook.xml", _WB)
         z.writestr("xl/_rels/workbook.xml.rels", _RELS)
         z.writestr("xl/sharedStrings.xml", _SHARED)
-        z.writestr("xl/worksheets/sheet1.xml", _SHEET)
+        z.writestr("xl/worksheets/sheet1.xml", sheet)
     return buf.getvalue()
 
 
@@ -57,3 +58,17 @@ def test_sheet_tables_match_by_header_name(spark):
     ], "path string, sheet string, row_number int, cells array<string>")
     t = sheet_tables(cells)["S"]
     assert sorted(t.select("x", "y", "z").collect(), key=str) == sorted([("1", "2", None), ("4", "3", "5")], key=str)
+
+
+def test_long_sheet_is_never_held_whole():
+    row = '<row r="{0}"><c r="A{0}" t="inlineStr"><is><t>P{0}</t></is></c><c r="C{0}"><v>{0}</v></c></row>'
+    start, end = _SHEET.split("<row", 1)[0], "</sheetData></worksheet>"
+    content = _book(start + "".join(row.format(n) for n in range(1, 30_001)) + end)
+    tracemalloc.start()
+    try:
+        for n, found in enumerate(workbook_rows("b.xlsx", content), 1):
+            assert found == ("b.xlsx", "Policies", n, [f"P{n}", None, str(n)])
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert n == 30_000 and peak < 2_000_000
