@@ -73,7 +73,9 @@ def purge_patients(wh: Warehouse, since: str) -> DataFrame:
             kept = without(old, deleted, [F.col("patient_id")])
         if BATCH in old.columns:
             following.create_partitioned(name, old.schema, BATCH)
-            following.append(name, kept)
+            # One batch at a time: a write to all of them at once would first sort every task's rows by batch.
+            for (batch,) in old.select(BATCH).distinct().collect():
+                following.overwrite_partition(name, kept.where(F.col(BATCH) == batch), BATCH, batch)
         else:
             following.replace(name, kept)
         left = following.table(name).agg(F.count("*").alias("kept_rows"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from medlake.plans import erasure, privacy
-from medlake.plans.warehouse import full_load
+from medlake.plans.warehouse import full_load, incremental_load
 from medlake.tables import Warehouse
 from tests.helpers import feeds, ins_row, mc_row, patient_row, tr_row
 
@@ -54,6 +54,23 @@ def test_deleted_patients_leave_every_table(warehouse):
     assert all(gone == 0 for gone, _ in removed(erasure.purge_patients(warehouse, "2016-01-01")).values())
 
 
+def test_batches_are_written_one_by_one(spark, warehouse, monkeypatch):
+    later = feeds(treatment=[tr_row(i, "late") for i in (GONE, STAYS)])
+    incremental_load(warehouse, {"treatment": spark.createDataFrame(*later["treatment"])}, "second")
+    written, write = [], Warehouse.overwrite_partition
+
+    def noted(wh, table, df, column, value):
+        assert [r[0] for r in df.select(column).distinct().collect()] in ([value], [])
+        written.append((table, value))
+        write(wh, table, df, column, value)
+
+    monkeypatch.setattr(Warehouse, "overwrite_partition", noted)
+    assert removed(erasure.purge_patients(warehouse, "2016-01-01"))["treatment"] == (3, 5)
+    assert {("treatment", "full"), ("treatment", "second"), ("fact", "full"), ("fact", "second")} <= set(written)
+    kept = warehouse.table("treatment").where("patient_id is not null").select("patient_id", "load_batch").collect()
+    assert sorted(map(tuple, kept)) == [(STAYS, "full"), (STAYS, "second"), (LANDED, "full"), (UNKNOWN, "full")]
+
+
 def test_stopped_run_can_be_repeated(warehouse, monkeypatch):
     def stop(*_):
         raise KeyboardInterrupt
