@@ -5,13 +5,15 @@
 2. Signature: of the character shingles that begin where a word or sign begins
    (or anywhere in very long words and in scripts without blanks), the least
    hashes.  Shingles are long enough for chance matches to be rare.
-3. Banding: every value is a band of its own, which favours recall.  Each line of
-   a band is compared with a chosen one.  Bands whose lines are not all joined by
-   this choose again, until a turn adds hardly any link: so a phrase that many
-   different lines share costs a few rows for each of them, not one for each two.
-4. A candidate has ``SHARED`` values of the signature in common, or as many as there
-   are.  Bitmaps of the shingles rule out pairs that differ too much for certain;
-   the others are confirmed by the exact Jaccard similarity of their character
+3. Banding: every two values of a signature are a band, so that a phrase which
+   different lines share seldom brings them together.  Lines with very few values
+   also have a band for each value.
+4. Lines of a band are first compared with its most typical one, then groups of
+   joined lines with their nearest ones.  This joins nearly all copies.  At last
+   every two lines of a band that are still apart are compared, however many
+   lines it has.
+5. Bitmaps of the shingles rule out pairs that differ too much for certain; the
+   others are confirmed by the exact Jaccard similarity of their character
    shingles, and links are followed by a distributed union-find.
 
 Of each component the occurrence with the smallest document key and line number
@@ -26,8 +28,6 @@ All of it is DataFrame work: no Python runs on the executors.
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -38,11 +38,9 @@ from medlake.sources.tables import read_table
 MIN_CHARS = 20  # of a line that is compared with others that are not equal to it
 SIGNED = 16  # characters of a shingle in a signature
 VALUES = 8  # least hashes of a signature
-SHARED = 2  # of them that two near-equal lines have in common at least
-CHOSEN = 4  # lines of a band that the others are compared with in a turn
-LAST_TURN = 0.01  # turns end when one adds less than this share of all links
+FEW = 4  # values up to which a single one makes a band
 CHARS = 5  # of a shingle in the exact comparison
-WORDS = 8  # 64-bit words of a shingle bitmap
+WORDS = 16  # 64-bit words of a shingle bitmap
 SPACE = " \t\n\x0b\f\r"
 # A shingle and the letters and digits to the next one; other characters, as of scripts without blanks, stand alone.
 LONG_SHINGLE = f"(?s)(?=(.{{{SIGNED // 2},{SIGNED}}}))(?:[0-9A-Za-z]{{1,{SIGNED}}}+ ?|.)"
@@ -61,55 +59,84 @@ def signature(line: Column) -> Column:
     return F.slice(F.sort_array(F.array_distinct(F.transform(shingles, lambda s: F.xxhash64(s)))), 1, VALUES)
 
 
+def shared(rows: DataFrame, column: str) -> DataFrame:
+    """The ``rows`` whose value in ``column`` another row has too, with the number ``n`` of such rows."""
+    return rows.withColumn("n", F.count("*").over(Window.partitionBy(column))).where("n > 1")
+
+
 def shared_bands(signed: DataFrame) -> DataFrame:
-    """``id``, ``band`` and the size ``m`` of the signature where different lines of ``signed`` (id, values) share a band."""
-    bands = signed.select("id", F.size("values").alias("m"), F.explode("values").alias("band"))
-    return bands.withColumn("n", F.count("*").over(Window.partitionBy("band"))).where("n > 1").drop("n")
+    """``id`` and ``band`` where different lines of ``signed`` (id, values) share a band, and how ``common`` the line's values are."""
+    # Most values belong to one line only and are left out before they are paired.
+    values = shared(signed.select("id", F.size("values").alias("m"), F.explode("values").alias("value")), "value")
+    kept = values.groupBy("id").agg(F.sort_array(F.collect_list("value")).alias("values"), F.first("m").alias("m"), F.sum("n").alias("common"))
+    pairs = F.flatten(F.transform("values", lambda one, at: F.transform(
+        F.slice("values", at + 2, VALUES), lambda other: F.xxhash64(one, other))))
+    single = F.when(F.col("m") <= FEW, F.col("values")).otherwise(F.array().cast("array<bigint>"))
+    return shared(kept.select("id", "common", F.explode(F.concat(pairs, single)).alias("band")), "band").drop("n")
+
+
+def placed(bands: DataFrame, joined: DataFrame | None) -> DataFrame:
+    """``bands`` with the ``component`` of each line by ``joined`` (node, component), itself if it has none."""
+    if joined is None:
+        return bands.withColumn("component", F.col("id"))
+    return bands.join(joined.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
 
 
-def chosen_pairs(bands: DataFrame, joined: DataFrame | None, turn: int) -> DataFrame:
-    """Each line of a band with those that this ``turn`` chooses there, unless ``joined`` (node, component) has both together.
+def chosen_pairs(bands: DataFrame) -> DataFrame:
+    """Each line of a band (id, band, common, component) with the band's most typical one, unless both are joined.
 
-    The first turn, which joins most copies, chooses one line, the others ``CHOSEN``."""
-    if joined is None:
-        bands = bands.withColumn("component", F.col("id"))
-    else:
-        bands = bands.join(joined.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    # The least id after a mix with band and turn, so that a line meets others in each of its bands and turns.
-    mixed = [F.min(F.struct(F.xxhash64("id", "band", F.lit(turn), F.lit(k)).alias("mixed"), F.col("id").alias("other"), F.col("component").alias("there")))
-             for k in range(CHOSEN if turn else 1)]
-    chosen = bands.groupBy("band").agg(F.array(*mixed).alias("chosen"), (F.min("component") < F.max("component")).alias("apart")).where("apart")
-    return (bands.join(chosen.select("band", F.explode("chosen").alias("c")).select("band", "c.*"), "band").where("component <> there")
+    Of many changed copies, the one with the most common values is close to all others."""
+    chosen = bands.groupBy("band").agg(F.min(F.struct(-F.col("common"), F.col("id").alias("other"), F.col("component").alias("there"))).alias("c"))
+    return (bands.join(chosen.select("band", "c.other", "c.there"), "band").where("component <> there")
             .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
 
 
+def remaining_pairs(bands: DataFrame, known: DataFrame, percent: int, nearest: bool) -> DataFrame:
+    """Every two lines of a band (id, band, component) that are not joined and may be close by their bitmaps, ``known``.
+
+    With ``nearest``, only the closest one of these pairs for each component."""
+    # Of two lines that are not joined, one at least is outside the band's largest component.
+    sizes = bands.groupBy("band", "component").agg(F.count("*").alias("size"))
+    largest = sizes.groupBy("band").agg(F.max_by("component", "size").alias("largest"), F.count("*").alias("parts")).where("parts > 1")
+    apart = stored(bands.join(largest.select("band", "largest"), "band").join(known, "id"), "apart")
+    pairs = (apart.where("component <> largest").alias("x").join(apart.alias("y").hint("merge"), F.col("x.band") == F.col("y.band"))
+             .where((F.col("x.component") != F.col("y.component")) & may_be_close(percent)))
+    if nearest:
+        pairs = pairs.select(F.col("x.component"), F.col("x.id").alias("a"), F.col("y.id").alias("b"), differing_bits().alias("bits"))
+        pairs = pairs.groupBy("component").agg(F.min_by("a", "bits").alias("a"), F.min_by("b", "bits").alias("b"))
+    else:
+        pairs = pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def character_shingles(line: Column) -> Column:
     """The distinct shingles of ``CHARS`` characters, as 64-bit hashes."""
     # Four bytes a character, so that a shingle is found without reading what stands before it.
     def hashed(data: Column) -> Column:
-        return F.transform(F.sequence(F.lit(0), (F.octet_length(data) / 4).cast("int") - CHARS),
-                           lambda at: F.xxhash64(F.substring(data, (at * 4 + 1).cast("int"), F.lit(4 * CHARS))))
+        return F.transform(F.sequence(F.lit(1), F.octet_length(data) - 4 * CHARS + 1, F.lit(4)),
+                           lambda at: F.xxhash64(F.substring(data, at, F.lit(4 * CHARS))))
 
     # Held in an array, the bytes are made once for all shingles.
     return F.array_distinct(F.transform(F.array(F.encode(line, "utf-32")), hashed)[0])
 
 
 def bitmaps(texts: DataFrame) -> DataFrame:
-    """``id``, the number ``n`` of character shingles with repeats and a bitmap of them, ``w0`` and so on."""
-    wide = texts.select("id", F.encode("line", "utf-32").alias("data"), F.length("line").alias("n"))
-    at = wide.select("id", "data", F.explode(F.sequence(F.lit(0), F.greatest(F.col("n") - CHARS, F.lit(0)))).alias("at"))
-    h = at.select("id", F.xxhash64(F.substring("data", F.col("at") * 4 + 1, 4 * CHARS)).alias("h"))
+    """``id``, the number ``n`` of distinct character shingles and a bitmap of them, ``w0`` and so on: a bit is set by an odd number."""
+    h = texts.select("id", F.explode(character_shingles(F.col("line"))).alias("h"))
     bit = F.expr("shiftleft(1L, cast(shiftrightunsigned(h, 58) as int))")
     return h.groupBy("id").agg(F.count("*").alias("n"), *[
-        F.bit_or(F.when(F.pmod("h", F.lit(WORDS)) == k, bit).otherwise(F.lit(0).cast("long"))).alias(f"w{k}") for k in range(WORDS)])
+        F.bit_xor(F.when(F.pmod("h", F.lit(WORDS)) == k, bit).otherwise(F.lit(0).cast("long"))).alias(f"w{k}") for k in range(WORDS)])
+
+
+def differing_bits() -> Column:
+    """How many bits differ between the bitmaps of ``x`` and ``y``: each stands for a shingle that only one has."""
+    return sum((F.bit_count(F.col(f"x.w{k}").bitwiseXOR(F.col(f"y.w{k}"))) for k in range(1, WORDS)),
+               F.bit_count(F.col("x.w0").bitwiseXOR(F.col("y.w0"))))
 
 
 def may_be_close(percent: int) -> Column:
-    """Whether signatures and bitmaps of ``x`` and ``y`` allow the similarity: each bit that differs is a shingle that only one has."""
-    enough = F.size(F.array_intersect("x.values", "y.values")) >= F.least(F.lit(SHARED), "x.m", "y.m")
-    differ = sum((F.bit_count(F.col(f"x.w{k}").bitwiseXOR(F.col(f"y.w{k}"))) for k in range(1, WORDS)),
-                 F.bit_count(F.col("x.w0").bitwiseXOR(F.col("y.w0"))))
-    return enough & (differ * (100 + percent) <= (100 - percent) * (F.col("x.n") + F.col("y.n")))
+    """Whether the bitmaps of ``x`` and ``y`` allow the similarity."""
+    return differing_bits() * (100 + percent) <= (100 - percent) * (F.col("x.n") + F.col("y.n"))
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -133,18 +160,20 @@ def line_components(lines: DataFrame, percent: int) -> DataFrame:
     # Of all texts, only those that share a band are kept.
     near = stored(lines.join(bands.select("id").distinct().hint("merge"), "id", "left_semi")
                   .groupBy("id").agg(F.first("line").alias("line")), "lines")
-    values = bands.groupBy("id").agg(F.collect_set("band").alias("values"), F.first("m").alias("m"))
-    known = stored(bitmaps(near).join(values, "id"), "bitmaps")
-    links, joined = None, None
-    for turn in count():
-        chosen = chosen_pairs(bands, joined, turn)
-        likely = (chosen.join(known.alias("x"), F.col("a") == F.col("x.id")).join(known.alias("y"), F.col("b") == F.col("y.id"))
-                  .where(may_be_close(percent)).select("a", "b"))
-        new = stored(confirmed(likely, near, percent), "links")
-        links = new if links is None else links.unionAll(new)
-        joined = components(links)
-        if turn and new.count() <= LAST_TURN * links.count():
-            return joined.select(F.col("node").alias("id"), "component")
+    known = stored(bitmaps(near), "bitmaps")
+    chosen = chosen_pairs(placed(bands, None))
+    likely = (chosen.join(known.alias("x"), F.col("a") == F.col("x.id")).join(known.alias("y"), F.col("b") == F.col("y.id"))
+              .where(may_be_close(percent)).select("a", "b"))
+    links = stored(confirmed(likely, near, percent), "links")
+    # Components take in their nearest ones while that joins any, so that few pairs are left for the last, full comparison.
+    while True:
+        apart = placed(bands, components(links))
+        new = stored(confirmed(remaining_pairs(apart, known, percent, nearest=True), near, percent), "links")
+        if new.isEmpty():
+            break
+        links = links.unionAll(new)
+    last = confirmed(remaining_pairs(apart, known, percent, nearest=False), near, percent)
+    return components(links.unionAll(last)).select(F.col("node").alias("id"), "component")
 
 
 def duplicate_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:

@@ -98,6 +98,16 @@ def test_links_hold_among_many_lines_with_the_same_phrase(spark):
     assert {r.doc_id: r.kept for r in found} == {i: i % 2 == 0 for i in range(300)}
 
 
+def test_two_near_equal_lines_in_a_crowd_that_shares_their_longest_part(spark):
+    rng = random.Random(8)
+    phrase = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz    ", k=180)) + " "
+    lines = [phrase + "".join(rng.choices("abcdefghijklmnopqrstuvwxyz    ", k=63)) + "." for _ in range(400)]
+    # Changes so close together that outside the phrase no longer part is left in common.
+    changed = "".join("#" if at - len(phrase) in (0, 15, 30, 45, 60) else c for at, c in enumerate(lines[250]))
+    found = linededup.duplicate_lines(spark.createDataFrame([*enumerate([*lines, changed])], "doc_id long, text string")).collect()
+    assert [r.doc_id for r in found if not r.kept] == [400]
+
+
 def test_documents_lose_repeated_lines_only(spark):
     one, two = "the first line is long enough", "and so is this second one here"
     rows = [(1, f"{one}\nx\n{two}"), (2, one), (3, f"x\n\n{two}\nanother line that nobody else has"), (4, None), (5, "x")]
