@@ -8,10 +8,10 @@
 3. Banding: every two values of a signature are a band, so that a phrase which
    different lines share seldom brings them together.  Lines with very few values
    also have a band for each value.
-4. Lines of a band are first compared with its most typical one, then groups of
-   joined lines with their nearest ones.  This joins nearly all copies.  At last
-   every two lines of a band that are still apart are compared, however many
-   lines it has.
+4. Lines of a band are first compared with its most typical one.  This joins
+   nearly all copies.  Then every two lines of a band that are still apart are
+   compared once, however many lines it has and bands they share, the closest
+   ones of each group first.
 5. Bitmaps of the shingles rule out pairs that differ too much for certain; the
    others are confirmed by the exact Jaccard similarity of their character
    shingles, and links are followed by a distributed union-find.
@@ -65,48 +65,71 @@ def shared(rows: DataFrame, column: str) -> DataFrame:
 
 
 def shared_bands(signed: DataFrame) -> DataFrame:
-    """``id`` and ``band`` where different lines of ``signed`` (id, values) share a band, and how ``common`` the line's values are."""
+    """``id`` and ``band`` where different lines of ``signed`` (id, values) share a band, and how ``common`` the line's values are.
+
+    Of bands with the same lines, one is kept."""
     # Most values belong to one line only and are left out before they are paired.
     values = shared(signed.select("id", F.size("values").alias("m"), F.explode("values").alias("value")), "value")
     kept = values.groupBy("id").agg(F.sort_array(F.collect_list("value")).alias("values"), F.first("m").alias("m"), F.sum("n").alias("common"))
     pairs = F.flatten(F.transform("values", lambda one, at: F.transform(
         F.slice("values", at + 2, VALUES), lambda other: F.xxhash64(one, other))))
     single = F.when(F.col("m") <= FEW, F.col("values")).otherwise(F.array().cast("array<bigint>"))
-    return shared(kept.select("id", "common", F.explode(F.concat(pairs, single)).alias("band")), "band").drop("n")
+    bands = kept.select("id", "common", F.explode(F.concat(pairs, single)).alias("band"))
+    bands = shared(bands.withColumn("members", F.bit_xor(F.xxhash64("id")).over(Window.partitionBy("band"))), "band")
+    first = F.min("band").over(Window.partitionBy("members", "n"))
+    return bands.withColumn("first", first).where("band = first").select("id", "common", "band")
 
 
-def placed(bands: DataFrame, joined: DataFrame | None) -> DataFrame:
-    """``bands`` with the ``component`` of each line by ``joined`` (node, component), itself if it has none."""
-    if joined is None:
-        return bands.withColumn("component", F.col("id"))
-    return bands.join(joined.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+def divided(bands: DataFrame, joined: DataFrame) -> DataFrame:
+    """The ``bands`` whose lines are not all joined, with each line's ``component`` by ``joined`` and the band's ``largest`` one."""
+    placed = bands.join(joined.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    sizes = placed.groupBy("band", "component").agg(F.count("*").alias("size"))
+    largest = sizes.groupBy("band").agg(F.max_by("component", "size").alias("largest"), F.count("*").alias("parts"))
+    return placed.join(largest.where("parts > 1").select("band", "largest"), "band")
 
 
 def chosen_pairs(bands: DataFrame) -> DataFrame:
-    """Each line of a band (id, band, common, component) with the band's most typical one, unless both are joined.
+    """Each line of a band (id, band, common) with the band's most typical one.
 
     Of many changed copies, the one with the most common values is close to all others."""
-    chosen = bands.groupBy("band").agg(F.min(F.struct(-F.col("common"), F.col("id").alias("other"), F.col("component").alias("there"))).alias("c"))
-    return (bands.join(chosen.select("band", "c.other", "c.there"), "band").where("component <> there")
+    chosen = bands.groupBy("band").agg(F.min(F.struct(-F.col("common"), F.col("id").alias("other"))).alias("c"))
+    return (bands.join(chosen.select("band", "c.other"), "band").where("id <> other")
             .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
 
 
-def remaining_pairs(bands: DataFrame, known: DataFrame, percent: int, nearest: bool) -> DataFrame:
-    """Every two lines of a band (id, band, component) that are not joined and may be close by their bitmaps, ``known``.
+def likely_pairs(pairs: DataFrame, known: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` that may be close by their bitmaps, ``known``."""
+    return (pairs.join(known.alias("x"), F.col("a") == F.col("x.id")).join(known.alias("y"), F.col("b") == F.col("y.id"))
+            .where(may_be_close(percent)).select("a", "b"))
+
 
-    With ``nearest``, only the closest one of these pairs for each component."""
+def remaining_pairs(apart: DataFrame, known: DataFrame, percent: int) -> DataFrame:
+    """Every two lines of a band that are not joined and may be close by their bitmaps, ``known``; ``apart`` is from :func:`divided`.
+
+    With their components, ``one`` and ``two``, and how many ``bits`` differ."""
+    lines = known.join(apart.groupBy("id").agg(F.collect_list("band").alias("bands")), "id")
+    rows = apart.select("id", "band", "component", "largest").join(lines, "id")
     # Of two lines that are not joined, one at least is outside the band's largest component.
-    sizes = bands.groupBy("band", "component").agg(F.count("*").alias("size"))
-    largest = sizes.groupBy("band").agg(F.max_by("component", "size").alias("largest"), F.count("*").alias("parts")).where("parts > 1")
-    apart = stored(bands.join(largest.select("band", "largest"), "band").join(known, "id"), "apart")
-    pairs = (apart.where("component <> largest").alias("x").join(apart.alias("y").hint("merge"), F.col("x.band") == F.col("y.band"))
-             .where((F.col("x.component") != F.col("y.component")) & may_be_close(percent)))
-    if nearest:
-        pairs = pairs.select(F.col("x.component"), F.col("x.id").alias("a"), F.col("y.id").alias("b"), differing_bits().alias("bits"))
-        pairs = pairs.groupBy("component").agg(F.min_by("a", "bits").alias("a"), F.min_by("b", "bits").alias("b"))
-    else:
-        pairs = pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    once = (F.col("y.component") == F.col("y.largest")) | (F.col("x.id") < F.col("y.id"))
+    # Lines that share several bands are a pair in the first of them only.
+    first = F.array_min(F.array_intersect("x.bands", "y.bands")) == F.col("x.band")
+    return (rows.where("component <> largest").alias("x").join(rows.alias("y").hint("merge"), (F.col("x.band") == F.col("y.band"))
+            & (F.col("x.component") != F.col("y.component")) & once & may_be_close(percent) & first)
+            .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"), F.col("x.component").alias("one"),
+                    F.col("y.component").alias("two"), differing_bits().alias("bits")))
+
+
+def nearest_pairs(pairs: DataFrame) -> DataFrame:
+    """For each component, the closest of its ``pairs``."""
+    ends = pairs.select(F.explode(F.array("one", "two")).alias("component"), F.struct("bits", "a", "b").alias("pair"))
+    return ends.groupBy("component").agg(F.min("pair").alias("pair")).select("pair.a", "pair.b").distinct()
+
+
+def still_apart(pairs: DataFrame, joined: DataFrame) -> DataFrame:
+    """The ``pairs`` whose lines are in different components of ``joined``."""
+    for end in "ab":
+        pairs = pairs.join(joined.select(F.col("node").alias(end), F.col("component").alias(f"_{end}")), end, "left")
+    return pairs.where(F.coalesce("_a", "a") != F.coalesce("_b", "b")).select("a", "b")
 
 
 def character_shingles(line: Column) -> Column:
@@ -161,19 +184,18 @@ def line_components(lines: DataFrame, percent: int) -> DataFrame:
     near = stored(lines.join(bands.select("id").distinct().hint("merge"), "id", "left_semi")
                   .groupBy("id").agg(F.first("line").alias("line")), "lines")
     known = stored(bitmaps(near), "bitmaps")
-    chosen = chosen_pairs(placed(bands, None))
-    likely = (chosen.join(known.alias("x"), F.col("a") == F.col("x.id")).join(known.alias("y"), F.col("b") == F.col("y.id"))
-              .where(may_be_close(percent)).select("a", "b"))
-    links = stored(confirmed(likely, near, percent), "links")
-    # Components take in their nearest ones while that joins any, so that few pairs are left for the last, full comparison.
-    while True:
-        apart = placed(bands, components(links))
-        new = stored(confirmed(remaining_pairs(apart, known, percent, nearest=True), near, percent), "links")
-        if new.isEmpty():
-            break
-        links = links.unionAll(new)
-    last = confirmed(remaining_pairs(apart, known, percent, nearest=False), near, percent)
-    return components(links.unionAll(last)).select(F.col("node").alias("id"), "component")
+
+    def with_links(joined: DataFrame | None, pairs: DataFrame) -> DataFrame:
+        links = confirmed(pairs, near, percent)
+        return components(links if joined is None else links.unionAll(joined.select("node", "component")))
+
+    joined = with_links(None, likely_pairs(chosen_pairs(bands), known, percent))
+    apart = stored(divided(bands, joined), "apart")
+    left = stored(remaining_pairs(apart, known, percent), "pairs")
+    # The closest ones join most components, so that few of the other pairs need the exact comparison.
+    joined = with_links(joined, nearest_pairs(left))
+    joined = with_links(joined, still_apart(left, joined))
+    return joined.select(F.col("node").alias("id"), "component")
 
 
 def duplicate_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:

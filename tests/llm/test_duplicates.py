@@ -108,6 +108,14 @@ def test_two_near_equal_lines_in_a_crowd_that_shares_their_longest_part(spark):
     assert [r.doc_id for r in found if not r.kept] == [400]
 
 
+def test_lines_that_share_many_values_are_compared_once(spark):
+    signed = spark.createDataFrame([(1, [*range(8)]), (2, [*range(8)]), (3, [0, 1, *range(20, 26)]), (4, [*range(30, 38)])],
+                                   "id long, values array<long>")
+    bands = linededup.shared_bands(signed).collect()
+    assert sorted(r.id for r in bands) == [1, 1, 2, 2, 3]
+    assert len({r.band for r in bands}) == 2
+
+
 def test_documents_lose_repeated_lines_only(spark):
     one, two = "the first line is long enough", "and so is this second one here"
     rows = [(1, f"{one}\nx\n{two}"), (2, one), (3, f"x\n\n{two}\nanother line that nobody else has"), (4, None), (5, "x")]
