@@ -41,6 +41,7 @@ VALUES = 8  # least hashes of a signature
 FEW = 4  # values up to which a single one makes a band
 CHARS = 5  # of a shingle in the exact comparison
 WORDS = 16  # 64-bit words of a shingle bitmap
+TRIED = 8  # lines of a band's largest component that the others are compared with first
 SPACE = " \t\n\x0b\f\r"
 # A shingle and the letters and digits to the next one; other characters, as of scripts without blanks, stand alone.
 LONG_SHINGLE = f"(?s)(?=(.{{{SIGNED // 2},{SIGNED}}}))(?:[0-9A-Za-z]{{1,{SIGNED}}}+ ?|.)"
@@ -103,6 +104,22 @@ def likely_pairs(pairs: DataFrame, known: DataFrame, percent: int) -> DataFrame:
             .where(may_be_close(percent)).select("a", "b"))
 
 
+def tried_pairs(apart: DataFrame, known: DataFrame, percent: int) -> DataFrame:
+    """Each line outside the largest component of its bands with the closest of ``TRIED`` lines of each, if it may be close.
+
+    Rows are as many as the lines and bands.  A changed copy that is close to many of a large group is joined here,
+    without a pair for each of them."""
+    rows = apart.join(known, "id")
+    line = F.struct(*known.columns)
+    tried = rows.where("component = largest").groupBy("band").agg(*[
+        F.min_by(line, F.xxhash64("id", "band", F.lit(k))).alias(f"y{k}") for k in range(TRIED)])
+    closest = F.least(*[F.when(may_be_close(percent, f"y{k}"), F.struct(
+        differing_bits(f"y{k}").alias("bits"), F.col(f"y{k}.id").alias("other"))) for k in range(TRIED)])
+    found = rows.where("component <> largest").alias("x").join(tried, "band").select("x.id", closest.alias("closest"))
+    return (found.where("closest is not null").groupBy("id").agg(F.min("closest").alias("closest"))
+            .select(F.col("id").alias("a"), F.col("closest.other").alias("b")))
+
+
 def remaining_pairs(apart: DataFrame, known: DataFrame, percent: int) -> DataFrame:
     """Every two lines of a band that are not joined and may be close by their bitmaps, ``known``; ``apart`` is from :func:`divided`.
 
@@ -151,15 +168,15 @@ def bitmaps(texts: DataFrame) -> DataFrame:
         F.bit_xor(F.when(F.pmod("h", F.lit(WORDS)) == k, bit).otherwise(F.lit(0).cast("long"))).alias(f"w{k}") for k in range(WORDS)])
 
 
-def differing_bits() -> Column:
+def differing_bits(y: str = "y") -> Column:
     """How many bits differ between the bitmaps of ``x`` and ``y``: each stands for a shingle that only one has."""
-    return sum((F.bit_count(F.col(f"x.w{k}").bitwiseXOR(F.col(f"y.w{k}"))) for k in range(1, WORDS)),
-               F.bit_count(F.col("x.w0").bitwiseXOR(F.col("y.w0"))))
+    return sum((F.bit_count(F.col(f"x.w{k}").bitwiseXOR(F.col(f"{y}.w{k}"))) for k in range(1, WORDS)),
+               F.bit_count(F.col("x.w0").bitwiseXOR(F.col(f"{y}.w0"))))
 
 
-def may_be_close(percent: int) -> Column:
+def may_be_close(percent: int, y: str = "y") -> Column:
     """Whether the bitmaps of ``x`` and ``y`` allow the similarity."""
-    return differing_bits() * (100 + percent) <= (100 - percent) * (F.col("x.n") + F.col("y.n"))
+    return differing_bits(y) * (100 + percent) <= (100 - percent) * (F.col("x.n") + F.col(f"{y}.n"))
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -190,6 +207,8 @@ def line_components(lines: DataFrame, percent: int) -> DataFrame:
         return components(links if joined is None else links.unionAll(joined.select("node", "component")))
 
     joined = with_links(None, likely_pairs(chosen_pairs(bands), known, percent))
+    # Most changed copies that the first comparison leaves apart are close to many others of their group.
+    joined = with_links(joined, tried_pairs(stored(divided(bands, joined), "apart"), known, percent))
     apart = stored(divided(bands, joined), "apart")
     left = stored(remaining_pairs(apart, known, percent), "pairs")
     # The closest ones join most components, so that few of the other pairs need the exact comparison.

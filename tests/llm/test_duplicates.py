@@ -116,6 +116,22 @@ def test_lines_that_share_many_values_are_compared_once(spark):
     assert len({r.band for r in bands}) == 2
 
 
+def test_changed_copies_of_one_line_need_few_pairs(spark, monkeypatch):
+    rng = random.Random(9)
+    words = ["".join(rng.choices("abcdefghijklmnop", k=rng.randint(2, 9))) for _ in range(60)]
+    lines = [" ".join([*words[:n], f"{n}-{k}"]) for n in range(40, 61) for k in range(15)]
+    nearest, counted = linededup.nearest_pairs, []
+
+    def counting(pairs):
+        counted.append(pairs.count())
+        return nearest(pairs)
+
+    monkeypatch.setattr(linededup, "nearest_pairs", counting)
+    found = linededup.duplicate_lines(spark.createDataFrame([*enumerate(lines)], "doc_id long, text string")).collect()
+    assert [r.doc_id for r in found if r.kept] == [0]
+    assert len(counted) == 1 and counted[0] <= len(lines)
+
+
 def test_documents_lose_repeated_lines_only(spark):
     one, two = "the first line is long enough", "and so is this second one here"
     rows = [(1, f"{one}\nx\n{two}"), (2, one), (3, f"x\n\n{two}\nanother line that nobody else has"), (4, None), (5, "x")]
