@@ -9,7 +9,8 @@
    different lines share seldom brings them together.  Lines with very few values
    also have a band for each value.
 4. Lines of a band are first compared with its most typical one.  This joins
-   nearly all copies.  Then every two lines of a band that are still apart are
+   nearly all copies; those left apart are compared with a few lines of the
+   band's largest component.  Then every two lines of a band that are still apart are
    compared once, however many lines it has and bands they share, the closest
    ones of each group first.
 5. Bitmaps of the shingles rule out pairs that differ too much for certain; the
